@@ -57,3 +57,29 @@ def clickstream_export(spark: SparkSession, folder: str) -> DataFrame:
 def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day: raw rows and the defects the clickstream rules handle."""
     return quality_report(Tables(spark, folder).web_events())
+
+
+# DuckDB statement of the quality report.
+EVENT_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT * FROM web_events),
+flags AS (
+  SELECT event_date,
+         user_pseudo_id IS NULL AS no_user,
+         NOT coalesce(list_bool_or(list_transform(event_params, lambda p: p.key = 'ga_session_id' AND p.value.int_value IS NOT NULL)), FALSE) AS no_session_number,
+         coalesce(isnan(ecommerce.purchase_revenue), FALSE) AS nan_revenue,
+         coalesce(ecommerce.purchase_revenue < 0, FALSE) AS negative_revenue,
+         len(event_params) > len(list_distinct(list_transform(event_params, lambda p: p.key))) AS repeated_param_key,
+         coalesce(export_date > CAST(try_strptime(event_date, '%Y%m%d') AS DATE), FALSE) AS late
+  FROM r
+), dups AS (
+  SELECT event_date, count(*) - count(DISTINCT r) AS duplicate_rows FROM r GROUP BY event_date
+)
+SELECT f.event_date, count(*)::BIGINT AS rows, count(*) FILTER (WHERE no_user)::BIGINT AS no_user,
+       count(*) FILTER (WHERE no_session_number)::BIGINT AS no_session_number,
+       any_value(d.duplicate_rows)::BIGINT AS duplicate_rows,
+       count(*) FILTER (WHERE nan_revenue)::BIGINT AS nan_revenue,
+       count(*) FILTER (WHERE negative_revenue)::BIGINT AS negative_revenue,
+       count(*) FILTER (WHERE repeated_param_key)::BIGINT AS repeated_param_key,
+       count(*) FILTER (WHERE late)::BIGINT AS late_rows
+FROM flags f JOIN dups d ON f.event_date = d.event_date GROUP BY f.event_date
+"""

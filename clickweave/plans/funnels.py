@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import funnel as fn
-from clickweave.plans.inputs import clickstream, store_clickstream
+from clickweave.plans.inputs import clickstream, store_clickstream, with_clickstream
 from clickweave.sources.store import Workspace
 
 REGION_FUNNEL_COLUMNS = ["region", *fn.RATE_COLUMNS]
@@ -82,3 +82,64 @@ def funnel_page(spark: SparkSession, folder: str) -> DataFrame:
     regional = fn.funnel(stored, by=["region"])
     both = overall.unionByName(regional)
     return fn.label_steps(both).select("region", *LABELLED_COLUMNS)
+
+
+def funnel_sql(id_col: str = "user_pseudo_id", group: str | None = None, labelled: bool = False,
+               where: str = "TRUE", group_alias: str | None = None) -> str:
+    """DuckDB statement of a four-step funnel over the clickstream CTE."""
+    steps = ["page_view", "view_item", "add_to_cart", "purchase"]
+    labels = ["Page views", "Item views", "Cart adds", "Purchases"]
+    g = f"{group}, " if group else ""
+    gcond = f" AND {group} IS NOT NULL" if group else ""
+    has = ", ".join(f"bool_or(event_name = '{s}') AS h{i}" for i, s in enumerate(steps))
+    counts = ", ".join(
+        f"count(*) FILTER (WHERE {' AND '.join(f'h{j}' for j in range(i + 1))}) AS c{i}" for i in range(4)
+    )
+    parts = []
+    for i, s in enumerate(steps):
+        last = f"c{i - 1}" if i else "NULL::BIGINT"
+        label = f", '{labels[i]}' AS label" if labelled else ""
+        parts.append(f"SELECT {g}{i} AS step, '{s}' AS event{label}, c{i} AS cnt, {last} AS last, c0 AS first FROM counts")
+    out_group = f"{group_alias or group}, " if group else (f"NULL::VARCHAR AS {group_alias}, " if group_alias else "")
+    label_col = "label, " if labelled else ""
+    return with_clickstream(f"""
+, per_id AS (
+  SELECT {g}{id_col}, {has}
+  FROM clickstream WHERE {id_col} IS NOT NULL{gcond} AND ({where})
+  GROUP BY ALL
+), counts AS (
+  SELECT {g}{counts} FROM per_id {'GROUP BY ' + group if group else ''}
+), steps AS (
+  {' UNION ALL '.join(parts)}
+)
+SELECT {out_group}CAST(step AS INTEGER) AS step, event, {label_col}CAST(cnt AS BIGINT) AS count,
+       CAST(last AS BIGINT) AS last, CAST(cnt - last AS BIGINT) AS dropoff,
+       CASE WHEN last > 0 THEN cnt / last END AS prop_last,
+       CASE WHEN first > 0 THEN cnt / first END AS prop_tot
+FROM steps
+""")
+
+
+USER_FUNNEL_SQL = funnel_sql(labelled=True)
+SESSION_FUNNEL_SQL = funnel_sql("session_id", labelled=True)
+REGION_FUNNEL_SQL = funnel_sql(group="region")
+SESSION_FUNNEL_BY_REGION_SQL = funnel_sql("session_id", group="region")
+STREAM_FUNNEL_SQL = funnel_sql(group="stream_id")
+SELECTED_REGIONS_FUNNEL_SQL = funnel_sql(group="region", where="region IN ('California', 'Texas', 'Ohio')")
+ACTIVE_REGIONS_SQL = with_clickstream(
+    "SELECT DISTINCT region FROM clickstream WHERE region IS NOT NULL AND region <> ''"
+)
+TOP_REGIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, region) AS INTEGER) AS rank, region, total FROM (
+  SELECT region, CAST(sum(count) AS BIGINT) AS total FROM ({REGION_FUNNEL_SQL}) GROUP BY region
+  ORDER BY total DESC, region LIMIT 3
+)
+"""
+TOP_REGION_FUNNELS_SQL = f"""
+SELECT * FROM ({REGION_FUNNEL_SQL}) WHERE region IN (SELECT region FROM ({TOP_REGIONS_SQL}))
+"""
+FUNNEL_PAGE_SQL = f"""
+SELECT * FROM ({funnel_sql(labelled=True, group_alias='region')})
+UNION ALL
+SELECT * FROM ({funnel_sql(group='region', labelled=True)})
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import features as ft
-from clickweave.plans.inputs import clickstream
+from clickweave.plans.inputs import clickstream, with_clickstream
 from clickweave.sources.store import Workspace
 
 FEATURES = ft.feature_names()
@@ -82,3 +82,28 @@ def feature_importances(spark: SparkSession, folder: str, max_depth: int = 30) -
     ws = Workspace(spark, "feature_importances")
     model, _ = _model(spark, folder, max_depth, ws)
     return ft.feature_importances(spark, model, FEATURES)
+
+
+def _features_sql(codes: list[int]) -> str:
+    code = "list_position(['page_view', 'view_item', 'add_to_cart', 'view_search_results', 'remove_from_cart', 'purchase'], {c}) - 1"
+    states = ", ".join(f"count(*) FILTER (WHERE code = {i})::BIGINT AS s{i}" for i in codes)
+    bigrams = ", ".join(
+        f"count(*) FILTER (WHERE code = {i} AND next_code = {j})::BIGINT AS b{i}_{j}" for i in codes for j in codes
+    )
+    return with_clickstream(f"""
+SELECT session_id, {states}, {bigrams},
+       arg_min(logged_in, (event_timestamp, code, logged_in)) FILTER (WHERE logged_in IS NOT NULL) AS logged_in,
+       count(*) FILTER (WHERE code = 5)::BIGINT AS conversion
+FROM (SELECT *, {code.format(c='event_name')} AS code, {code.format(c='event_next')} AS next_code FROM clickstream)
+WHERE session_id IS NOT NULL GROUP BY session_id
+""")
+
+
+# DuckDB statements of the feature jobs.
+SESSION_FEATURES_SQL = _features_sql([1, 2, 3, 4, 5])
+SESSION_FEATURES_NO_PURCHASE_SQL = _features_sql([1, 2, 3, 4])
+TRAIN_TEST_SPLIT_SQL = with_clickstream("""
+SELECT DISTINCT session_id,
+       CAST(('0x' || substr(md5('42:' || session_id), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 < 0.2 AS test
+FROM clickstream WHERE session_id IS NOT NULL
+""")

@@ -8,7 +8,7 @@ from clickweave.sources.schemas import CLICKSTREAM
 
 # One spelling for each case the round trip must keep apart: an unquoted
 # empty field is NULL, a quoted empty field is ''.  Quotes inside values
-# are doubled, and values may span lines.
+# are doubled, values may span lines, and blanks at either end are kept.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -17,8 +17,12 @@ _CSV_OPTIONS = {
     "emptyValue": '""',
     "multiLine": "true",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+_READ_NULL_MARKER = "\u0001\u0002null\u0002\u0001"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a header-bearing CSV folder, one file per partition in order."""
@@ -28,5 +32,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema=CLICKSTREAM) -> DataFrame:
     """Read an exported folder back with a declared schema."""
     opts = dict(_CSV_OPTIONS)
+    # The reader turns an unquoted empty field into its null marker and a
+    # quoted one into its empty marker; the two must differ for NULL and ''
+    # to stay apart, so the null marker is a control-character string.
+    opts["nullValue"] = _READ_NULL_MARKER
     opts["emptyValue"] = ""
     return spark.read.schema(schema).options(**opts).csv(path)
