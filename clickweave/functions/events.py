@@ -41,14 +41,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def event_param(key: str, field: str, params: str | Column = "event_params") -> Column:
+def event_param(key: str, field: str, params: str = "event_params") -> Column:
     """Typed value of the first ``key`` entry of a key/value parameter array.
 
     NULL when the key is absent.  A repeated key resolves to its first
-    entry, so rows with duplicated parameters never fail the job.
+    entry, so rows with duplicated parameters never fail the job.  The
+    lookup is a position search in the extracted key array, which stays
+    inside generated code (a lambda filter would be interpreted per row).
     """
-    first = F.get(F.filter(_col(params), lambda p: p["key"] == F.lit(key)), 0)
-    return first["value"][field]
+    position = F.array_position(F.col(f"{params}.key"), F.lit(key)).cast("int")
+    return F.get(F.col(f"{params}.value.{field}"), position - 1)
 
 
 def parse_flag(text: str | Column) -> Column:

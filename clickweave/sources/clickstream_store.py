@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.clickstream import filter_events, flatten_events, with_next_event, with_transition
 from clickweave.sources.schemas import CLICKSTREAM, CLICKSTREAM_COLUMNS
+from clickweave.sources.store import rebalanced
 
 
 def _spread(dates: Iterable[datetime.date], days: int) -> list[datetime.date]:
@@ -52,7 +53,7 @@ class ClickstreamStore:
         """
         flat = flatten_events(filter_events(raw_batch)).withColumn("batch", F.lit(batch_id))
         (
-            flat.write.mode("overwrite")
+            rebalanced(flat, ["date", "batch"]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", "batch")
             .parquet(self.staging)
@@ -84,7 +85,7 @@ class ClickstreamStore:
             keep = keep | F.col("date").isNull()
         rebuilt = nexted.where(keep).select(*CLICKSTREAM_COLUMNS)
         (
-            rebuilt.write.mode("overwrite")
+            rebalanced(rebuilt, ["date"]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.table)

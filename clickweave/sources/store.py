@@ -51,10 +51,10 @@ class Workspace:
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as parquet under this run and return its path."""
         path = self.table_path(name)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         return path
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -63,6 +63,16 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path) if not partition_by else self.spark.read.parquet(path)
 
 
+def rebalanced(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows by the partition columns of a write, with task sizes left to AQE.
+
+    Without it every task writes one file per partition value it holds
+    (tasks x values small files).  The rebalance hint lets adaptive
+    execution split a large value over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def local_path(path: str) -> str | None:
     """Filesystem path of a ``file:`` or plain path; None for remote stores."""
     if path.startswith("file:"):
