@@ -20,12 +20,23 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickweave.operators.clickstream import filter_events, flatten_events, with_next_event, with_transition
 from clickweave.sources.schemas import CLICKSTREAM, CLICKSTREAM_COLUMNS
-from clickweave.sources.store import rebalanced
+from clickweave.sources.store import path_exists, rebalanced
+
+# Folder name Spark gives the partition of a NULL value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Staged rows: the clickstream without successor and label, plus the batch name.
+_STAGED = T.StructType(
+    [f for f in CLICKSTREAM.fields if f.name not in ("event_next", "transition")]
+    + [T.StructField("batch", T.StringType())]
+)
 
 
 def _spread(dates: Iterable[datetime.date], days: int) -> list[datetime.date]:
@@ -52,31 +63,40 @@ class ClickstreamStore:
         replaces that batch's staged rows instead of adding them again.
         """
         flat = flatten_events(filter_events(raw_batch)).withColumn("batch", F.lit(batch_id))
-        (
-            rebalanced(flat, ["date", "batch"]).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "batch")
-            .parquet(self.staging)
-        )
-        # One row per distinct day of the batch: a calendar-sized list.
-        touched = [r["date"] for r in flat.select("date").distinct().collect()]
+        flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (
+                rebalanced(flat, ["date", "batch"]).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("date", "batch")
+                .parquet(self.staging)
+            )
+            # One row per distinct day of the batch: a calendar-sized list.
+            touched = [r["date"] for r in flat.select("date").distinct().collect()]
+        finally:
+            flat.unpersist()
         known = [d for d in touched if d is not None]
         rebuild = _spread(known, 1)
         self._rebuild(rebuild, include_null=len(known) < len(touched))
         return rebuild
 
-    def _staged(self) -> DataFrame:
-        return self.spark.read.parquet(self.staging)
+    def _staged(self, dates: list[datetime.date], include_null: bool) -> DataFrame | None:
+        """Staged rows of ``dates`` (and of rows without a date), reading only their folders."""
+        folders = [f"{self.staging}/date={d.isoformat()}" for d in dates]
+        if include_null:
+            folders.append(f"{self.staging}/date={_NULL_PARTITION}")
+        present = [f for f in folders if path_exists(self.spark, f)]
+        if not present:
+            return None
+        return self.spark.read.option("basePath", self.staging).schema(_STAGED).parquet(*present)
 
     def _rebuild(self, dates: list[datetime.date], include_null: bool = False) -> None:
         if not dates and not include_null:
             return
-        context_days = _spread(dates, 1)
-        staged = self._staged()
-        cond = F.col("date").isin(*context_days) if context_days else F.lit(False)
-        if include_null:
-            cond = cond | F.col("date").isNull()
-        context = staged.where(cond).drop("batch")
+        staged = self._staged(_spread(dates, 1), include_null)
+        if staged is None:
+            return
+        context = staged.drop("batch")
         nexted = with_transition(
             with_next_event(context, hot_rows=self.hot_rows, sample_fraction=self.sample_fraction)
         )
