@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.events import STATES
@@ -50,12 +50,11 @@ def session_features(
         else:
             i, j = (int(x) for x in name[1:].split("_"))
             aggs.append(F.count_if((F.col("code") == i) & (F.col("next_code") == j)).cast("long").alias(name))
-    first_login = F.min(
-        F.when(
-            F.col("logged_in").isNotNull(),
-            F.struct(F.col("event_timestamp").alias("t"), F.col("code").alias("c"), F.col("logged_in").alias("l")),
-        )
-    )["l"]
+    # Earliest known flag by (timestamp, code, false before true), packed
+    # into one long so the aggregation keeps fixed-width hash buffers:
+    # timestamp * 16 + code * 2 + flag (codes stay below 8).
+    packed = F.col("event_timestamp") * 16 + F.col("code").cast("long") * 2 + F.col("logged_in").cast("long")
+    first_login = (F.min(F.when(F.col("logged_in").isNotNull(), packed)) % 2) == 1
     label_code = list(states).index(label_event)
     return coded.groupBy("session_id").agg(
         *aggs,
@@ -142,8 +141,6 @@ def feature_importances(spark, model, names: Sequence[str]) -> DataFrame:
     cols = [*names, "logged_in"]
     rows = [(c, float(v)) for c, v in zip(cols, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import funnel as fn
-from clickweave.plans.inputs import clickstream, store_clickstream, with_clickstream
+from clickweave.plans.inputs import clickstream, kept_events, store_clickstream, with_clickstream
 from clickweave.sources.store import Workspace
 
 REGION_FUNNEL_COLUMNS = ["region", *fn.RATE_COLUMNS]
@@ -19,42 +19,42 @@ DEFAULT_REGIONS = ("California", "Texas", "Ohio")
 
 def user_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Visitors through page view, item view, cart add and purchase, with labels."""
-    return fn.label_steps(fn.funnel(clickstream(spark, folder))).select(*LABELLED_COLUMNS)
+    return fn.label_steps(fn.funnel(kept_events(spark, folder))).select(*LABELLED_COLUMNS)
 
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The overall funnel counted over sessions rather than visitors."""
-    df = clickstream(spark, folder)
+    df = kept_events(spark, folder)
     return fn.label_steps(fn.funnel(df, id_col="session_id")).select(*LABELLED_COLUMNS)
 
 
 def region_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """An independent visitor funnel inside each region ('' is a region, NULL is not)."""
-    return fn.funnel(clickstream(spark, folder), by=["region"]).select(*REGION_FUNNEL_COLUMNS)
+    return fn.funnel(kept_events(spark, folder), by=["region"]).select(*REGION_FUNNEL_COLUMNS)
 
 
 def session_funnel_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Per region, sessions with a page view that went on to item view, cart add and purchase."""
-    df = clickstream(spark, folder)
+    df = kept_events(spark, folder)
     return fn.funnel(df, id_col="session_id", by=["region"]).select(*REGION_FUNNEL_COLUMNS)
 
 
 def stream_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """One visitor funnel per site, all sites in one job."""
-    return fn.funnel(clickstream(spark, folder), by=["stream_id"]).select("stream_id", *fn.RATE_COLUMNS)
+    return fn.funnel(kept_events(spark, folder), by=["stream_id"]).select("stream_id", *fn.RATE_COLUMNS)
 
 
 def selected_regions_funnel(
     spark: SparkSession, folder: str, regions: Sequence[str] = DEFAULT_REGIONS
 ) -> DataFrame:
     """Funnels of the picked regions; with no pick, the overall funnel (region NULL)."""
-    df = clickstream(spark, folder)
+    df = kept_events(spark, folder)
     return fn.funnel_for_segments(df, list(regions), by="region").select(*REGION_FUNNEL_COLUMNS)
 
 
 def active_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Regions offered for selection: distinct values other than NULL and ''."""
-    return fn.list_segments(clickstream(spark, folder), by="region")
+    return fn.list_segments(kept_events(spark, folder), by="region")
 
 
 def top_regions(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:

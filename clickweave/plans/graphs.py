@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.events import STATES
 from clickweave.operators import ranking, revenue, transitions
-from clickweave.plans.inputs import clickstream, with_clickstream
+from clickweave.plans.inputs import clickstream, kept_events, with_clickstream
 
 
 def top_cart_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k titles most often added to the cart."""
-    return ranking.top_cart_items(clickstream(spark, folder), k)
+    return ranking.top_cart_items(kept_events(spark, folder), k)
 
 
 def most_viewed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every viewed title with its number of views, most viewed first."""
-    return ranking.most_viewed_items(clickstream(spark, folder))
+    return ranking.most_viewed_items(kept_events(spark, folder))
 
 
 def transition_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_state_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's ordered sequence of state codes."""
-    return transitions.session_state_sequences(clickstream(spark, folder))
+    return transitions.session_state_sequences(kept_events(spark, folder))
 
 
 def sequence_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def exit_markov_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clickstream rows that are purchases (1) and that are not (0)."""
-    df = revenue.conversion_counts(clickstream(spark, folder))
+    df = revenue.conversion_counts(kept_events(spark, folder))
     return df.select(F.col("conversion").cast("int").alias("conversion"), "n")
 
 

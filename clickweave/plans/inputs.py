@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators.clickstream import build_clickstream
+from clickweave.operators.clickstream import build_clickstream, filter_events, flatten_events
 from clickweave.sources.readers import Tables
 from clickweave.sources.schemas import CLICKSTREAM
 from clickweave.sources.store import Workspace
@@ -15,6 +15,15 @@ def clickstream(spark: SparkSession, folder: str) -> DataFrame:
     return build_clickstream(Tables(spark, folder).web_events())
 
 
+def kept_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The clickstream rows without successors, for jobs that never read them.
+
+    Same rows and columns as ``clickstream`` except ``event_next`` and
+    ``transition``; it skips the successor window and its hot-visitor check.
+    """
+    return flatten_events(filter_events(Tables(spark, folder).web_events()))
+
+
 def store_clickstream(ws: Workspace, df: DataFrame, name: str = "clickstream") -> DataFrame:
     """Write the clickstream partitioned by date and return the stored table.
 

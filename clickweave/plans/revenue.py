@@ -8,33 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import revenue as rv
 from clickweave.operators import timeseries as ts
-from clickweave.plans.inputs import clickstream, with_clickstream
+from clickweave.plans.inputs import clickstream, kept_events, with_clickstream
 from clickweave.sources.readers import Tables
 
 
 def revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: total, average daily and per-session revenue, run rate and units."""
-    return rv.revenue_kpis(clickstream(spark, folder))
+    return rv.revenue_kpis(kept_events(spark, folder))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per site and active day."""
-    return rv.daily_revenue(clickstream(spark, folder)).select("stream_id", "date", "revenue")
+    return rv.daily_revenue(kept_events(spark, folder)).select("stream_id", "date", "revenue")
 
 
 def units_sold_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Items sold per site and active day."""
-    return rv.units_sold_daily(clickstream(spark, folder)).select("stream_id", "date", "units")
+    return rv.units_sold_daily(kept_events(spark, folder)).select("stream_id", "date", "units")
 
 
 def sales_by_login(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue and units split by login state, all sites together."""
-    return rv.sales_over_time(clickstream(spark, folder)).select("date", "logged_in", "revenue", "units")
+    return rv.sales_over_time(kept_events(spark, folder)).select("date", "logged_in", "revenue", "units")
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of login-split daily revenue per weekday."""
-    return rv.weekday_profile(rv.sales_over_time(clickstream(spark, folder)))
+    return rv.weekday_profile(rv.sales_over_time(kept_events(spark, folder)))
 
 
 def daily_history_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def weekly_history_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Daily series per site: live clickstream revenue, history where live data is missing."""
-    live = rv.daily_revenue(clickstream(spark, folder))
+    live = rv.daily_revenue(kept_events(spark, folder))
     history = daily_history_load(spark, folder)
     return ts.backfill(live, history)
 
