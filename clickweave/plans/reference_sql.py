@@ -55,6 +55,7 @@ STATEMENTS: dict[str, str] = {
     "session_item_views": sessions.SESSION_ITEM_VIEWS_SQL,
     "session_measures": sessions.SESSION_MEASURES_SQL,
     "pair_distributions": sessions.PAIR_DISTRIBUTIONS_SQL,
+    "session_conversion_rate_by_device": sessions.SESSION_CONVERSION_RATE_BY_DEVICE_SQL,
     "session_features": modeling.SESSION_FEATURES_SQL,
     "session_features_no_purchase": modeling.SESSION_FEATURES_NO_PURCHASE_SQL,
     "train_test_split": modeling.TRAIN_TEST_SPLIT_SQL,
