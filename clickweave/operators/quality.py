@@ -1,10 +1,12 @@
-"""Defect counts of the raw export, per event date."""
+"""Defect counts of the raw export, per event date, and repeated purchase sends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.money import MONEY
+
 
 def event_quality_report(raw: DataFrame) -> DataFrame:
     """Per ``event_date``: raw rows and the defects the clickstream rules absorb.
@@ -49,3 +51,49 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
         F.sum("_repeated").cast("long").alias("repeated_param_key"),
         F.sum("_late").cast("long").alias("late_rows"),
     )
+
+
+def repeated_purchases(raw: DataFrame) -> DataFrame:
+    """Per site and day: purchases whose transaction id was sent more than once.
+
+    A purchase is the set of kept purchase rows (identified visitor) of one
+    ``(stream_id, transaction_id)``; rows without a transaction id cannot
+    be matched and are left out.  Its day is the earliest event date among
+    its sends.  The clickstream keeps every send, so revenue totals count a
+    repeated purchase once per send; ``extra_revenue`` is what they add
+    beyond the largest single send.  Returns ``stream_id, date,
+    transactions, repeated_transactions, repeat_rows, extra_revenue,
+    max_gap_seconds``, where the gap is from the first to the last send
+    of a repeated purchase (NULL on a day without one).
+
+    The first aggregation is keyed by transaction and combines partially,
+    so a transaction id sent very many times still costs one row per map
+    task.
+    """
+    revenue = F.col("ecommerce.purchase_revenue")
+    sends = raw.where(
+        (F.col("event_name") == F.lit("purchase"))
+        & F.col("user_pseudo_id").isNotNull()
+        & F.col("ecommerce.transaction_id").isNotNull()
+    ).select(
+        "stream_id",
+        F.col("ecommerce.transaction_id").alias("transaction_id"),
+        F.try_to_date(F.col("event_date"), "yyyyMMdd").alias("date"),
+        "event_timestamp",
+        F.coalesce(F.when(~F.isnan(revenue), revenue).cast(MONEY), F.lit(0).cast(MONEY)).alias("_v"),
+    )
+    per_purchase = sends.groupBy("stream_id", "transaction_id").agg(
+        F.min("date").alias("date"),
+        F.count(F.lit(1)).alias("_sends"),
+        F.sum("_v").alias("_total"),
+        F.max("_v").alias("_largest"),
+        ((F.max("event_timestamp") - F.min("event_timestamp")) / F.lit(1_000_000.0)).alias("_gap"),
+    )
+    repeated = F.col("_sends") > 1
+    return per_purchase.groupBy("stream_id", "date").agg(
+        F.count(F.lit(1)).cast("long").alias("transactions"),
+        F.count_if(repeated).cast("long").alias("repeated_transactions"),
+        F.sum(F.col("_sends") - 1).cast("long").alias("repeat_rows"),
+        F.sum(F.col("_total") - F.col("_largest")).cast("double").alias("extra_revenue"),
+        F.max(F.when(repeated, F.col("_gap"))).cast("double").alias("max_gap_seconds"),
+    )

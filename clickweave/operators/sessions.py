@@ -186,3 +186,30 @@ def pair_distributions(
     return exploded.groupBy(*by, "measure_x", "measure_y", "bin_x", "bin_y").agg(
         F.count(F.lit(1)).cast("long").alias("n")
     )
+
+
+def region_changes(df: DataFrame) -> DataFrame:
+    """Per site: sessions, sessions naming a region, and those naming more than one.
+
+    Session tables take a session's first region; this sizes how many
+    sessions that rule decides.  A session changes region exactly when the
+    smallest and largest of its non-NULL regions differ, so one
+    aggregation with partial combining finds it without counting distinct
+    values.  Returns ``stream_id, sessions, sessions_with_region,
+    region_changing_sessions, change_share``; the share is of the sessions
+    naming a region, NULL for a site without any.
+    """
+    per_session = (
+        _keyed(df)
+        .groupBy("stream_id", "session_id")
+        .agg(F.min("region").alias("_lo"), F.max("region").alias("_hi"))
+    )
+    per_site = per_session.groupBy("stream_id").agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.count_if(F.col("_lo").isNotNull()).cast("long").alias("sessions_with_region"),
+        F.count_if(F.col("_lo") != F.col("_hi")).cast("long").alias("region_changing_sessions"),
+    )
+    return per_site.withColumn(
+        "change_share",
+        F.try_divide(F.col("region_changing_sessions").cast("double"), F.col("sessions_with_region").cast("double")),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.clickstream import order_clickstream
 from clickweave.operators.quality import event_quality_report as quality_report
+from clickweave.operators.quality import repeated_purchases
 from clickweave.plans.inputs import clickstream, store_clickstream
 from clickweave.sources import export
 from clickweave.sources.clickstream_store import ClickstreamStore
@@ -59,6 +60,11 @@ def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(Tables(spark, folder).web_events())
 
 
+def duplicate_purchase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and day: purchases sent more than once and the revenue the repeats add."""
+    return repeated_purchases(Tables(spark, folder).web_events())
+
+
 # DuckDB statement of the quality report.
 EVENT_QUALITY_REPORT_SQL = """
 WITH r AS (SELECT * FROM web_events),
@@ -83,3 +89,25 @@ SELECT f.event_date, count(*)::BIGINT AS rows, count(*) FILTER (WHERE no_user)::
        count(*) FILTER (WHERE late)::BIGINT AS late_rows
 FROM flags f JOIN dups d ON f.event_date = d.event_date GROUP BY f.event_date
 """
+
+# DuckDB statement of the repeated-purchase report.
+DUPLICATE_PURCHASE_REPORT_SQL = """
+WITH sends AS (
+  SELECT stream_id, ecommerce.transaction_id AS transaction_id,
+         CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS date, event_timestamp,
+         coalesce(CAST(CASE WHEN isnan(ecommerce.purchase_revenue) THEN NULL ELSE ecommerce.purchase_revenue END
+                       AS DECIMAL(18,2)), 0) AS v
+  FROM web_events
+  WHERE event_name = 'purchase' AND user_pseudo_id IS NOT NULL AND ecommerce.transaction_id IS NOT NULL
+), per_purchase AS (
+  SELECT stream_id, transaction_id, min(date) AS date, count(*) AS sends, sum(v) AS total, max(v) AS largest,
+         (max(event_timestamp) - min(event_timestamp)) / 1000000.0 AS gap
+  FROM sends GROUP BY stream_id, transaction_id
+)
+SELECT stream_id, date, count(*)::BIGINT AS transactions,
+       count(*) FILTER (WHERE sends > 1)::BIGINT AS repeated_transactions,
+       sum(sends - 1)::BIGINT AS repeat_rows,
+       sum(total - largest)::DOUBLE AS extra_revenue,
+       max(gap) FILTER (WHERE sends > 1)::DOUBLE AS max_gap_seconds
+FROM per_purchase GROUP BY stream_id, date
+"""

@@ -13,6 +13,7 @@ STATEMENTS: dict[str, str] = {
     "clickstream_export": inputs.CLICKSTREAM_SQL,
     "clickstream_stream": inputs.CLICKSTREAM_SQL,
     "event_quality_report": clickstream_jobs.EVENT_QUALITY_REPORT_SQL,
+    "duplicate_purchase_report": clickstream_jobs.DUPLICATE_PURCHASE_REPORT_SQL,
     "user_funnel": funnels.USER_FUNNEL_SQL,
     "session_funnel": funnels.SESSION_FUNNEL_SQL,
     "region_funnel": funnels.REGION_FUNNEL_SQL,
@@ -56,6 +57,7 @@ STATEMENTS: dict[str, str] = {
     "session_measures": sessions.SESSION_MEASURES_SQL,
     "pair_distributions": sessions.PAIR_DISTRIBUTIONS_SQL,
     "session_conversion_rate_by_device": sessions.SESSION_CONVERSION_RATE_BY_DEVICE_SQL,
+    "session_region_changes": sessions.SESSION_REGION_CHANGES_SQL,
     "session_features": modeling.SESSION_FEATURES_SQL,
     "session_features_no_purchase": modeling.SESSION_FEATURES_NO_PURCHASE_SQL,
     "train_test_split": modeling.TRAIN_TEST_SPLIT_SQL,

@@ -18,7 +18,7 @@ def micros(ts: str) -> int:
 
 
 def event(ts, name, user, session=None, region=None, items=None, revenue=None, title=None, logged_in=None,
-          stream="s1", event_date=None, export_date=None, extra_params=()):
+          stream="s1", event_date=None, export_date=None, extra_params=(), transaction=None):
     params = []
     if title is not None:
         params.append(("page_title", (title, None, None, None)))
@@ -33,7 +33,7 @@ def event(ts, name, user, session=None, region=None, items=None, revenue=None, t
         utc = datetime.datetime.fromisoformat(ts)
         offset = 4 if utc < datetime.datetime(2024, 11, 3, 6) else 5
         event_date = (utc - datetime.timedelta(hours=offset)).strftime("%Y%m%d")
-    ecommerce = None if items is None and revenue is None else (items, revenue, None)
+    ecommerce = None if items is None and revenue is None and transaction is None else (items, revenue, transaction)
     export = export_date or datetime.datetime.strptime(event_date, "%Y%m%d").date()
     return (event_date, us, name, params, user, stream, ("US", region), ("desktop",), ecommerce, export)
 
