@@ -45,12 +45,21 @@ def funnel(
     group present gets every step, even at count 0.
     """
     keys = list(by)
+    return _rates(_step_flags(df, keys, steps, id_col, event_col), keys, steps)
+
+
+def _step_flags(df: DataFrame, keys: list[str], steps: Sequence[str], id_col: str, event_col: str) -> DataFrame:
+    """One row per (group, id) with a flag per step: the id has a row of that step."""
     kept = df.where(F.col(id_col).isNotNull())
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
-    per_id = kept.groupBy(*keys, id_col).agg(
+    return kept.groupBy(*keys, id_col).agg(
         *[F.bool_or(F.col(event_col) == F.lit(s)).alias(f"_has{i}") for i, s in enumerate(steps)]
     )
+
+
+def _rates(per_id: DataFrame, keys: list[str], steps: Sequence[str]) -> DataFrame:
+    """Counts of each step prefix per group, with the rate columns."""
     prefixes = []
     cond = F.lit(True)
     for i in range(len(steps)):
@@ -75,6 +84,24 @@ def funnel(
     )
 
 
+def funnel_overall_and_by(
+    df: DataFrame,
+    by: str = "region",
+    steps: Sequence[str] = FUNNEL_STEPS,
+    id_col: str = "user_pseudo_id",
+    event_col: str = "event_name",
+) -> DataFrame:
+    """The overall funnel (``by`` NULL) followed by one funnel per ``by`` value.
+
+    Two column-pruned passes over the rows: sharing one (segment, id) flag
+    table would cost a third shuffle for the overall funnel, and the
+    per-segment pass gets its ``by IS NOT NULL`` filter pushed to the scan.
+    """
+    overall = funnel(df, steps, id_col, (), event_col)
+    regional = funnel(df, steps, id_col, [by], event_col)
+    return overall.select(F.lit(None).cast(df.schema[by].dataType).alias(by), *overall.columns).unionByName(regional)
+
+
 def label_steps(funnel_df: DataFrame, labels: dict[str, str] | None = None, event_col: str = "event") -> DataFrame:
     """Add ``label``: the display name of each step; unknown events keep their name."""
     labels = labels or STEP_LABELS

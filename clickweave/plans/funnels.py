@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickweave.operators import funnel as fn
-from clickweave.plans.inputs import clickstream, kept_events, store_clickstream, with_clickstream
-from clickweave.sources.store import Workspace
+from clickweave.plans.inputs import kept_events, with_clickstream
 
 REGION_FUNNEL_COLUMNS = ["region", *fn.RATE_COLUMNS]
 LABELLED_COLUMNS = ["step", "event", "label", "count", "last", "dropoff", "prop_last", "prop_tot"]
@@ -72,15 +70,10 @@ def top_region_funnels(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 def funnel_page(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel page: the overall funnel (region NULL) and one funnel per region.
 
-    The clickstream is built once, stored partitioned by date, and both
-    funnels read the stored table.
+    Funnels never read successors, so both come from the kept clickstream
+    rows without the successor window, in one pass over the events.
     """
-    ws = Workspace(spark, "funnel_page")
-    stored = store_clickstream(ws, clickstream(spark, folder))
-    overall = fn.funnel(stored)
-    overall = overall.select(F.lit(None).cast("string").alias("region"), *overall.columns)
-    regional = fn.funnel(stored, by=["region"])
-    both = overall.unionByName(regional)
+    both = fn.funnel_overall_and_by(kept_events(spark, folder), by="region")
     return fn.label_steps(both).select("region", *LABELLED_COLUMNS)
 
 

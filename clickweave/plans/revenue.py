@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import revenue as rv
 from clickweave.operators import timeseries as ts
-from clickweave.plans.inputs import clickstream, kept_events, with_clickstream
+from clickweave.plans.inputs import kept_events, with_clickstream
 from clickweave.sources.readers import Tables
 
 
