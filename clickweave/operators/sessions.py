@@ -213,3 +213,43 @@ def region_changes(df: DataFrame) -> DataFrame:
         "change_share",
         F.try_divide(F.col("region_changing_sessions").cast("double"), F.col("sessions_with_region").cast("double")),
     )
+
+
+def cart_abandonment(df: DataFrame) -> DataFrame:
+    """Per site and session day: sessions that added to the cart and how many left without buying.
+
+    A session's day is the local date its key starts with.  Returns
+    ``stream_id, date, cart_sessions, purchasing_cart_sessions,
+    abandoned_sessions, abandonment_rate, abandoned_items``, where
+    ``abandoned_items`` sums the quantities of the cart adds of sessions
+    without a purchase (a missing quantity counts 0).  Only sessions with a
+    cart add are counted.  Both aggregations combine partially before
+    their shuffles, so a very long session costs one row per map task.
+    """
+    per_session = (
+        _keyed(df)
+        .groupBy("stream_id", "session_id")
+        .agg(
+            F.count_if(F.col("event_name") == F.lit("add_to_cart")).alias("_adds"),
+            F.sum(F.when(F.col("event_name") == F.lit("add_to_cart"), F.coalesce(F.col("num_items"), F.lit(0))))
+            .alias("_items"),
+            F.bool_or(F.col("event_name") == F.lit("purchase")).alias("_bought"),
+        )
+        .where(F.col("_adds") > 0)
+    )
+    day = F.to_date(F.substring("session_id", 1, 10), "yyyy-MM-dd")
+    per_day = per_session.groupBy("stream_id", day.alias("date")).agg(
+        F.count(F.lit(1)).cast("long").alias("cart_sessions"),
+        F.count_if("_bought").cast("long").alias("purchasing_cart_sessions"),
+        F.sum(F.when(~F.col("_bought"), F.col("_items")).otherwise(F.lit(0))).cast("long").alias("abandoned_items"),
+    )
+    abandoned = F.col("cart_sessions") - F.col("purchasing_cart_sessions")
+    return per_day.select(
+        "stream_id",
+        "date",
+        "cart_sessions",
+        "purchasing_cart_sessions",
+        abandoned.cast("long").alias("abandoned_sessions"),
+        (abandoned / F.col("cart_sessions")).cast("double").alias("abandonment_rate"),
+        "abandoned_items",
+    )

@@ -1,11 +1,11 @@
-"""Hand-worked expectations for repeated purchase sends and sessions that change region."""
+"""Hand-worked expectations for repeated purchase sends, sessions that change region and cart abandonment."""
 
 import datetime
 import math
 
 from clickweave.operators.clickstream import filter_events, flatten_events
 from clickweave.operators.quality import repeated_purchases
-from clickweave.operators.sessions import region_changes
+from clickweave.operators.sessions import cart_abandonment, region_changes
 from fixtures import event, frame
 
 
@@ -68,3 +68,29 @@ def test_region_changes(spark):
     assert s1.change_share == 0.5
     s2 = got["s2"]
     assert (s2.sessions, s2.sessions_with_region, s2.region_changing_sessions, s2.change_share) == (1, 1, 0, 0.0)
+
+
+def test_cart_abandonment(spark):
+    rows = [
+        # Adds twice (one without a quantity) and buys.
+        event("2024-11-01 14:00:00", "add_to_cart", "u1", 1, "Ohio", items=2),
+        event("2024-11-01 14:00:05", "add_to_cart", "u1", 1, "Ohio"),
+        event("2024-11-01 14:01:00", "purchase", "u1", 1, "Ohio", items=2, revenue=9.0),
+        # Adds and leaves.
+        event("2024-11-01 15:00:00", "add_to_cart", "u2", 2, "Utah", items=3),
+        event("2024-11-01 15:00:09", "remove_from_cart", "u2", 2, "Utah", items=3),
+        # Buys without a cart add: not counted.
+        event("2024-11-01 16:00:00", "purchase", "u3", 3, "Utah", items=1, revenue=4.0),
+        # Adds just after local midnight: the next session day.
+        event("2024-11-02 04:30:00", "add_to_cart", "u4", 4, "Utah", items=1),
+        # No session number: left out.
+        event("2024-11-01 17:00:00", "add_to_cart", "u5", None, "Utah", items=5),
+    ]
+    kept = flatten_events(filter_events(frame(spark, rows)))
+    got = {r.date: r for r in cart_abandonment(kept).collect()}
+    assert set(got) == {datetime.date(2024, 11, 1), datetime.date(2024, 11, 2)}
+    d1 = got[datetime.date(2024, 11, 1)]
+    assert (d1.cart_sessions, d1.purchasing_cart_sessions, d1.abandoned_sessions, d1.abandoned_items) == (2, 1, 1, 3)
+    assert d1.abandonment_rate == 0.5
+    d2 = got[datetime.date(2024, 11, 2)]
+    assert (d2.cart_sessions, d2.abandoned_sessions, d2.abandonment_rate, d2.abandoned_items) == (1, 1, 1.0, 1)
