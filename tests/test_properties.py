@@ -90,3 +90,59 @@ def test_resampling_keeps_the_total(spark, values):
     for freq in ("weekly", "monthly"):
         got = round(sum(r.y for r in ts.resample(s, freq).collect()), 2)
         assert got == total
+
+
+class _State:
+    """Stand-in for the group state handed to a streaming state function."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.lists(st.integers(0, 15), max_size=4), max_size=3), min_size=1, max_size=4))
+def test_funnel_level_changes_add_up_to_prefix_counts(visitors):
+    """Per-epoch level changes of every visitor sum to the prefix counts of all its steps so far."""
+    import pandas as pd
+
+    from clickweave.streaming.aggregates import _prefix_level, _visitor_levels
+
+    steps = 4
+    update = _visitor_levels(steps)
+    seen = 0
+    counts = [0] * steps
+    for v, epochs in enumerate(visitors):
+        state = _State()
+        union = 0
+        for masks in epochs:
+            chunks = [pd.DataFrame({"_mask": masks[:1]}), pd.DataFrame({"_mask": masks[1:]})]
+            for out in update(("Ohio", f"v{v}"), iter(chunks), state):
+                (old, new) = out.loc[0, ["old_level", "new_level"]]
+                seen += int(old < 0)
+                for i in range(steps):
+                    counts[i] += int(old <= i < new)
+            for m in masks:
+                union |= m
+        if epochs:
+            brute = [all(union >> j & 1 for j in range(i + 1)) for i in range(steps)]
+            assert _prefix_level(union, steps) == sum(brute)
+    expected_seen = sum(1 for epochs in visitors if epochs)
+    expected = [
+        sum(1 for epochs in visitors if epochs and all(
+            any(m >> j & 1 for masks in epochs for m in masks) for j in range(i + 1)
+        ))
+        for i in range(steps)
+    ]
+    assert seen == expected_seen
+    assert counts == expected
