@@ -153,3 +153,44 @@ def funnel_top_segments(funnel_df: DataFrame, top: DataFrame, by: str = "region"
     ``top`` holds at most k rows, so it is broadcast.
     """
     return funnel_df.join(F.broadcast(top.select(by)), by, "left_semi")
+
+
+def item_funnel(df: DataFrame, title_col: str = "page_title", id_col: str = "session_id") -> DataFrame:
+    """Per item title: sessions that viewed it, added it to the cart, and added it and bought.
+
+    Returns ``page_title, view_sessions, cart_sessions, purchase_sessions,
+    cart_rate, purchase_rate``: ``purchase_sessions`` counts sessions that
+    added the title to the cart and have a purchase (purchase rows name
+    the checkout page, not the item), ``cart_rate = cart_sessions /
+    view_sessions`` and ``purchase_rate = purchase_sessions /
+    cart_sessions``, NULL where the divisor is 0.  Rows without a session
+    or a title are left out.
+
+    The (title, session) flags and the per-session purchase flag are both
+    partial aggregations; they meet in a join on the session key, where
+    the per-session side has one row per key, so a very long session
+    never lands in one task as a whole.
+    """
+    keyed = df.where(F.col(id_col).isNotNull())
+    bought = keyed.groupBy(id_col).agg(F.bool_or(F.col("event_name") == F.lit("purchase")).alias("_bought"))
+    pairs = (
+        keyed.where(F.col("event_name").isin("view_item", "add_to_cart") & F.col(title_col).isNotNull())
+        .groupBy(title_col, id_col)
+        .agg(
+            F.bool_or(F.col("event_name") == F.lit("view_item")).alias("_viewed"),
+            F.bool_or(F.col("event_name") == F.lit("add_to_cart")).alias("_carted"),
+        )
+    )
+    per_title = pairs.join(bought, id_col).groupBy(title_col).agg(
+        F.count_if("_viewed").cast("long").alias("view_sessions"),
+        F.count_if("_carted").cast("long").alias("cart_sessions"),
+        F.count_if(F.col("_carted") & F.col("_bought")).cast("long").alias("purchase_sessions"),
+    )
+    return per_title.select(
+        title_col,
+        "view_sessions",
+        "cart_sessions",
+        "purchase_sessions",
+        _ratio(F.col("cart_sessions"), F.col("view_sessions")).alias("cart_rate"),
+        _ratio(F.col("purchase_sessions"), F.col("cart_sessions")).alias("purchase_rate"),
+    )

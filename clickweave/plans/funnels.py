@@ -77,6 +77,11 @@ def funnel_page(spark: SparkSession, folder: str) -> DataFrame:
     return fn.label_steps(both).select("region", *LABELLED_COLUMNS)
 
 
+def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item title: sessions that viewed it, put it in the cart, and put it in the cart and bought."""
+    return fn.item_funnel(kept_events(spark, folder))
+
+
 def funnel_sql(id_col: str = "user_pseudo_id", group: str | None = None, labelled: bool = False,
                where: str = "TRUE", group_alias: str | None = None) -> str:
     """DuckDB statement of a four-step funnel over the clickstream CTE."""
@@ -136,3 +141,25 @@ SELECT * FROM ({funnel_sql(labelled=True, group_alias='region')})
 UNION ALL
 SELECT * FROM ({funnel_sql(group='region', labelled=True)})
 """
+
+ITEM_CONVERSION_SQL = with_clickstream("""
+SELECT page_title,
+       count(*) FILTER (WHERE viewed)::BIGINT AS view_sessions,
+       count(*) FILTER (WHERE carted)::BIGINT AS cart_sessions,
+       count(*) FILTER (WHERE carted AND bought)::BIGINT AS purchase_sessions,
+       CAST(count(*) FILTER (WHERE carted) AS DOUBLE) / nullif(count(*) FILTER (WHERE viewed), 0) AS cart_rate,
+       CAST(count(*) FILTER (WHERE carted AND bought) AS DOUBLE) / nullif(count(*) FILTER (WHERE carted), 0)
+         AS purchase_rate
+FROM (
+  SELECT page_title, session_id, bool_or(event_name = 'view_item') AS viewed,
+         bool_or(event_name = 'add_to_cart') AS carted
+  FROM clickstream
+  WHERE session_id IS NOT NULL AND page_title IS NOT NULL AND event_name IN ('view_item', 'add_to_cart')
+  GROUP BY page_title, session_id
+) p
+JOIN (
+  SELECT session_id, bool_or(event_name = 'purchase') AS bought
+  FROM clickstream WHERE session_id IS NOT NULL GROUP BY session_id
+) s USING (session_id)
+GROUP BY page_title
+""")

@@ -59,6 +59,7 @@ STATEMENTS: dict[str, str] = {
     "session_conversion_rate_by_device": sessions.SESSION_CONVERSION_RATE_BY_DEVICE_SQL,
     "session_region_changes": sessions.SESSION_REGION_CHANGES_SQL,
     "cart_abandonment": sessions.CART_ABANDONMENT_SQL,
+    "item_conversion": funnels.ITEM_CONVERSION_SQL,
     "session_features": modeling.SESSION_FEATURES_SQL,
     "session_features_no_purchase": modeling.SESSION_FEATURES_NO_PURCHASE_SQL,
     "train_test_split": modeling.TRAIN_TEST_SPLIT_SQL,

@@ -107,3 +107,8 @@ def test_markov_matrix(clicks):
     assert p[(2, 5)] == 1.0 and p[(5, 5)] == 1.0
     assert all(p[(3, j)] is None and p[(4, j)] is None for j in range(6))
     assert len(p) == 36
+
+
+def test_item_funnel(clicks):
+    got = {r.page_title: tuple(r)[1:] for r in fn.item_funnel(clicks).collect()}
+    assert got == {"A": (2, 1, 1, 0.5, 1.0), "B": (1, 0, 0, 0.0, None)}
