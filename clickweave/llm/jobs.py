@@ -1,17 +1,23 @@
 """Corpus jobs over a folder of tables: ``job(spark, folder) -> DataFrame``.
 
-``documents`` holds doc_id, text, lang, source and n_chars.  Tokenizer files lie in the folder that the environment
-variable TOKENIZER_DIR names, unless another one is given.
+``documents`` holds doc_id, text, lang, source and n_chars, ``benchmark`` item_id and text, ``labels`` doc_id and
+quality.  Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR names, unless another one is
+given.  Jobs that change or encode texts return digests of what they made, next to the counts.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.llm.benchmark_leaks import find_leaks
 from clickweave.llm.bpe import bpe_decode, bpe_encode
+from clickweave.llm.licenses import scan_licenses
+from clickweave.llm.near_copies import near_copy_groups
+from clickweave.llm.passages import remove_repeated_passages
+from clickweave.llm.quality import fit_rules, score_quality
 from clickweave.llm.token_counts import TokenTotals, signed_changes, token_count, tokenizer_version
 from clickweave.llm.token_files import read_token_files, write_token_files
 from clickweave.sources.store import Workspace
@@ -19,27 +25,37 @@ from clickweave.sources.store import Workspace
 END_ID = 2
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _sha256(value: str | Column) -> Column:
+    return F.sha2(F.col(value).cast("binary") if isinstance(value, str) else value.cast("binary"), 256)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode its ids, and return digests of both."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    ids = _documents(spark, folder).select("doc_id", bpe_encode(spark, F.col("text"), ranks).alias("ids"))
+    ids = _table(spark, folder).select("doc_id", bpe_encode(spark, F.col("text"), ranks).alias("ids"))
     both = ids.select("doc_id", "ids", bpe_decode(spark, F.col("ids"), ranks).alias("decoded"))
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
-    return both.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return both.select("doc_id", n_tokens, _sha256("ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the words of passages of 20 words and more that occur before."""
+    cut = remove_repeated_passages(_table(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256"))
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the tokens of every document, commit them as a batch, and return the stored totals."""
     path = _tokenizer("byte_bpe_50k.json", tokenizer_dir)
-    counts = _documents(spark, folder).select(
+    counts = _table(spark, folder).select(
         "source", "lang", F.lit(tokenizer_version(path)).alias("tokenizer"), token_count(spark, F.col("text"), path).alias("n_tokens")
     )
     totals = TokenTotals(spark, Workspace(spark, "token-totals").path)
@@ -47,9 +63,33 @@ def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return totals.totals()
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of ten words and more that documents share with benchmark items."""
+    found = find_leaks(_table(spark, folder), _table(spark, folder, "benchmark"))
+    n_items = F.size("items").cast("long").alias("n_items")
+    return found.select("doc_id", "n_words", "n_hit", n_items, _sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token ids of every document to files, read them back, and return where each document lies."""
     path = Workspace(spark, "token-files").table_path("ids")
-    write_token_files(_documents(spark, folder), _tokenizer("byte_bpe_50k.json", tokenizer_dir), path, END_ID)
+    write_token_files(_table(spark, folder), _tokenizer("byte_bpe_50k.json", tokenizer_dir), path, END_ID)
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return read_token_files(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near_copy_groups(_table(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn quality rules from the labelled documents and apply them, with the fixed limits, to all."""
+    docs = _table(spark, folder)
+    scored = score_quality(docs, fit_rules(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Find documents that name or quote a license."""
+    return scan_licenses(_table(spark, folder))
