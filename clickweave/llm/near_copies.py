@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.components import components
@@ -114,10 +114,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(holds("a_tokens", "b_tokens")).select("a", "b")
 
 
-def _pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of ids whose sets can be similar, by their sizes ``n`` and the tokens ``shared`` with any other."""
-    possible = (100 + percent) * F.least("a_shared", "b_shared") >= percent * (F.col("a_n") + F.col("b_n"))
-    return rows.where((F.col("a") != F.col("b")) & possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _fit(a: str, b: str) -> Column:
+    """Whether two sets can be similar: what one shares with any other set leaves room for the size of the other."""
+    return (F.col(f"{a}_room") >= F.col(f"{b}_n")) & (F.col(f"{b}_room") >= F.col(f"{a}_n"))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs of ids whose sets can be similar."""
+    return rows.where((F.col("a") != F.col("b")) & _fit("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -146,24 +150,25 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataF
     nodes = space.save(signed.select("doc_id", "n", "one", "two").join(first, ["one", "two"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "nodes")
     sets = signed.where("tokens is not null").join(nodes.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
     alone = sets.select("doc_id", F.explode("tokens").alias("token")).groupBy("token").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("held")).where("held = 1")
-    shared = F.col("n") - F.coalesce("own", F.lit(0))
-    known = sets.join(alone.groupBy("doc_id").agg(F.count("*").alias("own")), "doc_id", "left").select("doc_id", "n", shared.alias("shared"), "keys")
-    keyed = space.save(known.where(100 * F.col("shared") >= percent * F.col("n")).select("doc_id", "n", "shared", F.explode("keys").alias("key")), "keys")
-
-    # The document that shares most of its tokens is most likely what the others were made from.
-    lead = F.col("n") - F.col("shared")
-    centre = keyed.groupBy("key").agg(*(F.min_by(c, lead).alias(k) for c, k in (("doc_id", "b"), ("n", "b_n"), ("shared", "b_shared"))), F.count("*").alias("held")).where("held > 1")
-    near = keyed.select("key", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("shared").alias("a_shared")).join(centre, "key")
-    links = space.save(_similar(_pairs(near, percent), sets, percent), "links")
-
-    joined = keyed.join(components(links, space).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    parts = joined.select("key", "root").distinct()
-    split = parts.groupBy("key").count().where("count > 1").select("key")
-    parts = parts.join(split, "key")
-    across = parts.withColumnRenamed("root", "a_root").join(parts.withColumnRenamed("root", "b_root"), "key").where("a_root < b_root")
-    for side in "ab":
-        across = across.join(joined.select("key", F.col("root").alias(f"{side}_root"), F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("shared").alias(f"{side}_shared")), ["key", f"{side}_root"])
-    rest = space.save(_similar(_pairs(across, percent), sets, percent), "more-links")
+    # A similar set has at most so many tokens: similarity asks for an overlap of percent / (100 + percent) of both sizes.
+    room = F.floor(((100 + percent) * (F.col("n") - F.coalesce("own", F.lit(0))) - percent * F.col("n")) / percent)
+    known = space.save(sets.join(alone.groupBy("doc_id").agg(F.count("*").alias("own")), "doc_id", "left").select("doc_id", "n", room.alias("room"), "keys"), "known")
+    keyed = space.save(known.where(100 * F.col("room") >= percent * F.col("n")).select("doc_id", "n", "room", F.explode("keys").alias("key")), "keys")
+
+    # The document with the fewest tokens of its own is most likely what the others were made from.
+    own = F.col("n") - F.col("room")
+    centre = keyed.groupBy("key").agg(*(F.min_by(c, own).alias(k) for c, k in (("doc_id", "b"), ("n", "b_n"), ("room", "b_room"))), F.count("*").alias("held")).where("held > 1")
+    near = keyed.select("key", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("room").alias("a_room")).join(centre, "key")
+    links = space.save(_similar(_pairs(near), sets, percent), "links")
+
+    # What is left to compare: under each key, the documents outside its largest group with all those of other groups.
+    keyed = keyed.join(components(links, space).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    parts = keyed.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("held"))
+    split = keyed.join(parts.where("held > 1"), "key")
+    split = space.save(split.select("key", "doc_id", "n", "room", "root", (F.col("root") == F.col("largest")).alias("main")), "split")
+    left, right = (split.select("key", *(F.col(c).alias(k) for c, k in (("doc_id", side), *((c, f"{side}_{c}") for c in ("n", "room", "root", "main"))))) for side in "ab")
+    across = left.where("not a_main").join(right, "key").where((F.col("a_root") != F.col("b_root")) & (F.col("b_main") | (F.col("a") < F.col("b"))) & _fit("a", "b"))
+    rest = space.save(_similar(_pairs(across), sets, percent), "more-links")
 
     same = nodes.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     roots = components(links.unionByName(rest).unionByName(same), Workspace(docs.sparkSession, "near-copies"))
