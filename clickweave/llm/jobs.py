@@ -17,6 +17,8 @@ from clickweave.llm.bpe import bpe_decode, bpe_encode
 from clickweave.llm.licenses import scan_licenses
 from clickweave.llm.near_copies import near_copy_groups
 from clickweave.llm.passages import remove_repeated_passages
+from clickweave.llm.fuzzy_lines import remove_repeated_lines
+from clickweave.llm.personal_data import FORMATS, find_personal_data, fit_spans, labelled_spans
 from clickweave.llm.quality import fit_rules, score_quality
 from clickweave.llm.token_counts import TokenTotals, signed_changes, token_count, tokenizer_version
 from clickweave.llm.token_files import read_token_files, write_token_files
@@ -63,6 +65,19 @@ def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return totals.totals()
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find e-mail addresses, IP addresses, card and phone numbers, and spans that a model takes for personal data."""
+    found = find_personal_data(_table(spark, folder), fit_spans(labelled_spans(spark)))
+    listed = lambda *columns: F.array_join(F.transform(F.concat(*columns), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in FORMATS]
+    return found.select("doc_id", *counts, _sha256(listed(*FORMATS)).alias("base_sha256"), listed(*FORMATS, "more").alias("spans"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that nearly repeat an earlier line."""
+    return remove_repeated_lines(_table(spark, folder))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find passages of ten words and more that documents share with benchmark items."""
     found = find_leaks(_table(spark, folder), _table(spark, folder, "benchmark"))
