@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.events import STATES
@@ -63,15 +63,20 @@ def session_features(
     )
 
 
-def split_sessions(features: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "session_id") -> DataFrame:
-    """``test`` flag from a hash of seed and key: stable across runs, partitionings and new data.
+def is_test_session(test_size: float = 0.2, seed: int = 42, key: str = "session_id") -> Column:
+    """A flag from a hash of seed and key: stable across runs, partitionings and new data.
 
     The first 32 bits of ``md5('<seed>:<key>')`` as a fraction of 2^32 fall
     below ``test_size`` for about that share of keys.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
     u = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
-    return features.select(key, (u < F.lit(float(test_size))).alias("test"))
+    return u < F.lit(float(test_size))
+
+
+def split_sessions(features: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "session_id") -> DataFrame:
+    """Each session with its ``test`` flag, as ``is_test_session`` sets it."""
+    return features.select(key, is_test_session(test_size, seed, key).alias("test"))
 
 
 def model_inputs(features: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -39,7 +39,8 @@ def clickstream_refresh(
     store = ClickstreamStore(spark, ws.path)
     raw = Tables(spark, folder).web_events()
     store.add_batch(raw.where(F.col("export_date") <= F.lit(initial_through)), "initial")
-    later = raw.where(F.col("export_date") > F.lit(initial_through))
+    # Laid out by export day, so that each batch reads its own rows only.
+    later = ws.save(raw.where(F.col("export_date") > F.lit(initial_through)), "batches", partition_by=["export_date"])
     # One row per export day: a calendar-sized list of batch names.
     days = [r[0] for r in later.select("export_date").distinct().orderBy("export_date").collect()]
     for day in days:

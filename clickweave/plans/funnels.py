@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import funnel as fn
-from clickweave.plans.inputs import kept_events, with_clickstream
+from clickweave.plans.inputs import clickstream, kept_events, store_clickstream, with_clickstream
+from clickweave.sources.store import Workspace
 
 REGION_FUNNEL_COLUMNS = ["region", *fn.RATE_COLUMNS]
 LABELLED_COLUMNS = ["step", "event", "label", "count", "last", "dropoff", "prop_last", "prop_tot"]
@@ -70,10 +71,10 @@ def top_region_funnels(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 def funnel_page(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel page: the overall funnel (region NULL) and one funnel per region.
 
-    Funnels never read successors, so both come from the kept clickstream
-    rows without the successor window, in one pass over the events.
+    The clickstream is stored first, and both funnels read the stored table.
     """
-    both = fn.funnel_overall_and_by(kept_events(spark, folder), by="region")
+    clicks = store_clickstream(Workspace(spark, "funnel_page"), clickstream(spark, folder))
+    both = fn.funnel_overall_and_by(clicks, by="region")
     return fn.label_steps(both).select("region", *LABELLED_COLUMNS)
 
 

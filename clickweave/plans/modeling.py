@@ -12,10 +12,6 @@ from clickweave.sources.store import Workspace
 FEATURES = ft.feature_names()
 NO_PURCHASE_FEATURES = ft.feature_names(exclude=("purchase",))
 
-# Fitted models of this application, by input folder and settings, so the
-# jobs that score, evaluate and explain the model fit it once.
-_MODELS: dict[tuple, object] = {}
-
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return ft.session_features(clickstream(spark, folder)).select("session_id", *FEATURES, "logged_in", "conversion")
@@ -37,20 +33,12 @@ def train_test_split(spark: SparkSession, folder: str, test_size: float = 0.2, s
     return ft.split_sessions(_features(spark, folder), test_size, seed)
 
 
-def _split_features(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
-    feats = ws.save(_features(spark, folder), "features")
-    split = ft.split_sessions(feats)
-    return feats.join(split, "session_id")
-
-
 def _model(spark: SparkSession, folder: str, max_depth: int, ws: Workspace):
-    key = (spark.sparkContext.applicationId, folder, max_depth)
-    data = _split_features(spark, folder, ws)
-    if key not in _MODELS:
-        model = ft.fit_conversion_model(data.where(~F.col("test")), FEATURES, max_depth=max_depth)
-        model.write().overwrite().save(ws.table_path("conversion_model"))
-        _MODELS[key] = model
-    return _MODELS[key], data
+    """Fit and save the forest on the training sessions; returns it with all sessions and their ``test`` flag."""
+    data = ws.save(_features(spark, folder), "features").withColumn("test", ft.is_test_session())
+    model = ft.fit_conversion_model(data.where(~F.col("test")), FEATURES, max_depth=max_depth)
+    model.write().overwrite().save(ws.table_path("conversion_model"))
+    return model, data
 
 
 def conversion_model(spark: SparkSession, folder: str, max_depth: int = 30) -> DataFrame:
@@ -64,7 +52,7 @@ def conversion_predictions(spark: SparkSession, folder: str, max_depth: int = 30
     """Test sessions scored by the forest, rounded half to even."""
     ws = Workspace(spark, "conversion_predictions")
     model, data = _model(spark, folder, max_depth, ws)
-    return ft.predict_conversion(model, data.where(F.col("test")), FEATURES)
+    return ws.save(ft.predict_conversion(model, data.where(F.col("test")), FEATURES), "predictions")
 
 
 def confusion_matrix(spark: SparkSession, folder: str, max_depth: int = 30) -> DataFrame:

@@ -2,49 +2,43 @@
 
 Layout under ``path``:
 
-* ``staging/date=<d>/batch=<id>/`` the flattened kept rows of every batch,
-  before successors are assigned.  A batch always rewrites exactly its own
-  ``batch`` partitions, so applying a batch twice, or again after a stop
-  midway, leaves staging unchanged.
-* ``clickstream/date=<d>/`` the clickstream, partitioned by date.
-
-A late row changes the successor of earlier rows of its session, so a
-batch rewrites the clickstream dates it touches and their neighbours (a
-session key carries the local date, which is the event date or a day
-next to it).  Those dates are rebuilt from every staged row of those
-dates and one more day on each side; all other dates are left as they are.
+* ``staging/session_date=<s>/date=<d>/batch=<id>/`` the flattened kept
+  rows of every batch, before successors are assigned.  A batch always
+  rewrites exactly its own ``batch`` partitions, so applying a batch twice,
+  or again after a stop midway, leaves staging unchanged.
+* ``clickstream/date=<d>/`` the clickstream, partitioned by event date.
+
+A late row changes the successor of earlier rows of its session, and these
+can lie on any event date.  All rows of a session share its local date, so
+each session lies whole in one ``session_date`` of the staging table.  A
+batch rewrites the event dates on which the sessions it touches have rows;
+all other dates are left as they are.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickweave.operators.clickstream import filter_events, flatten_events, with_next_event, with_transition
 from clickweave.sources.schemas import CLICKSTREAM, CLICKSTREAM_COLUMNS
-from clickweave.sources.store import path_exists, rebalanced
+from clickweave.sources.store import rebalanced
 
-# Folder name Spark gives the partition of a NULL value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Staged rows: the clickstream without successor and label, plus the batch name.
+# Staged rows: the clickstream without successor and label, plus the session's date and the batch name.
 _STAGED = T.StructType(
     [f for f in CLICKSTREAM.fields if f.name not in ("event_next", "transition")]
-    + [T.StructField("batch", T.StringType())]
+    + [T.StructField("session_date", T.DateType()), T.StructField("batch", T.StringType())]
 )
 
 
-def _spread(dates: Iterable[datetime.date], days: int) -> list[datetime.date]:
-    out = set()
-    for d in dates:
-        for k in range(-days, days + 1):
-            out.add(d + datetime.timedelta(days=k))
-    return sorted(out)
+def _among(column: str, values: list[datetime.date | None]) -> Column:
+    """Whether a column holds one of a calendar-sized list of dates, NULL included."""
+    known = F.col(column).isin(*(v for v in values if v is not None))
+    return (known | F.col(column).isNull()) if None in values else known
 
 
 class ClickstreamStore:
@@ -56,56 +50,45 @@ class ClickstreamStore:
         self.hot_rows = hot_rows
         self.sample_fraction = sample_fraction
 
-    def add_batch(self, raw_batch: DataFrame, batch_id: str) -> list[datetime.date]:
+    def add_batch(self, raw_batch: DataFrame, batch_id: str) -> list[datetime.date | None]:
         """Stage one batch of raw export rows and rebuild the dates it touches.
 
         Returns the rebuilt dates.  ``batch_id`` names the batch; reusing it
         replaces that batch's staged rows instead of adding them again.
         """
-        flat = flatten_events(filter_events(raw_batch)).withColumn("batch", F.lit(batch_id))
+        session_date = F.to_date(F.substring("session_id", 1, 10))
+        flat = flatten_events(filter_events(raw_batch)).withColumns({"session_date": session_date, "batch": F.lit(batch_id)})
         flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if flat.isEmpty():
+                return []
+            keys = ["session_date", "date", "batch"]
             (
-                rebalanced(flat, ["date", "batch"]).write.mode("overwrite")
+                rebalanced(flat, keys).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date", "batch")
+                .partitionBy(*keys)
                 .parquet(self.staging)
             )
-            # One row per distinct day of the batch: a calendar-sized list.
-            touched = [r["date"] for r in flat.select("date").distinct().collect()]
+            staged = self.spark.read.schema(_STAGED).parquet(self.staging)
+            # Each of these lists has one entry per day at most.
+            days = flat.groupBy().agg(F.collect_set("session_date").alias("days")).first()["days"]
+            sessions = staged.where(F.col("session_date").isin(*days)).join(flat.select("session_id").distinct(), "session_id", "left_semi")
+            dates = [r["date"] for r in sessions.select("date").union(flat.select("date")).distinct().collect()]
         finally:
             flat.unpersist()
-        known = [d for d in touched if d is not None]
-        rebuild = _spread(known, 1)
-        self._rebuild(rebuild, include_null=len(known) < len(touched))
-        return rebuild
-
-    def _staged(self, dates: list[datetime.date], include_null: bool) -> DataFrame | None:
-        """Staged rows of ``dates`` (and of rows without a date), reading only their folders."""
-        folders = [f"{self.staging}/date={d.isoformat()}" for d in dates]
-        if include_null:
-            folders.append(f"{self.staging}/date={_NULL_PARTITION}")
-        present = [f for f in folders if path_exists(self.spark, f)]
-        if not present:
-            return None
-        return self.spark.read.option("basePath", self.staging).schema(_STAGED).parquet(*present)
-
-    def _rebuild(self, dates: list[datetime.date], include_null: bool = False) -> None:
-        if not dates and not include_null:
-            return
-        staged = self._staged(_spread(dates, 1), include_null)
-        if staged is None:
-            return
-        context = staged.drop("batch")
+        self._rebuild(staged, dates)
+        return dates
+
+    def _rebuild(self, staged: DataFrame, dates: list[datetime.date | None]) -> None:
+        """Write the event dates ``dates`` anew, from whole sessions."""
+        here = _among("date", dates)
+        days = [r["session_date"] for r in staged.where(here).select("session_date").distinct().collect()]
+        context = staged.where(F.when(F.col("session_date").isNull(), here).otherwise(_among("session_date", days)))
         nexted = with_transition(
-            with_next_event(context, hot_rows=self.hot_rows, sample_fraction=self.sample_fraction)
+            with_next_event(context.drop("batch", "session_date"), hot_rows=self.hot_rows, sample_fraction=self.sample_fraction)
         )
-        keep = F.col("date").isin(*dates) if dates else F.lit(False)
-        if include_null:
-            keep = keep | F.col("date").isNull()
-        rebuilt = nexted.where(keep).select(*CLICKSTREAM_COLUMNS)
         (
-            rebalanced(rebuilt, ["date"]).write.mode("overwrite")
+            rebalanced(nexted.where(here).select(*CLICKSTREAM_COLUMNS), ["date"]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.table)
