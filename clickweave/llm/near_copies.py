@@ -6,7 +6,8 @@ key by itself.  Frequent ones, which say little alone, are dealt into subclasses
 for each subclass, and pairs of tokens in a subclass are the keys.  Candidates are then verified on their whole sets.
 
 What is wanted are groups, not pairs.  So the documents of a key are first compared with one of them, and only those
-that are not in one group after that are compared with each other; no link between groups is lost.
+that are not in one group after that are compared with each other; no link between groups is lost.  There, a short
+bitmap of each set rules out most pairs inside the join: two bitmaps never differ in more bits than the sets in tokens.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from clickweave.sources.store import Workspace
 COUNTED = 4
 #: Documents that must hold a shingle for it to count as frequent.
 FREQUENT = 100
+#: 64-bit words of a set's bitmap.
+BITMAP = 8
 LAST_ID = 2**63 - 1
 
 
@@ -75,10 +78,16 @@ def index_keys(tokens: np.ndarray, kind: np.ndarray, percent: int) -> set[int]:
     return keys
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap of a set: each bit says whether an odd number of tokens fall on it."""
+    bits = 64 * BITMAP
+    return np.packbits(np.bincount((tokens >> np.uint64(40)) % np.uint64(bits), minlength=bits).astype(np.uint8) & 1).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int, percent: int, repeated: Broadcast, frequent: Broadcast) -> DataFrame:
-    """Of each document: the size and a 128-bit hash of its set, and keys and set if it can have similar ones."""
-    names = ["doc_id", "n", "one", "two", "keys", "tokens"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    """Of each document: the size and a 128-bit hash of its set, and keys, set and bitmap if it can have similar ones."""
+    names = ["doc_id", "n", "one", "two", "keys", "tokens", "bitmap"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,10 +101,10 @@ def _signatures(docs: DataFrame, size: int, percent: int, repeated: Broadcast, f
                     alone = int((kind == 0).sum()) > n - (percent * n + 99) // 100
                     keys = [] if alone else sorted(index_keys(tokens, kind, percent))
                     one, two = (int(mixed(tokens, s).sum(dtype=np.uint64).view(np.int64)) for s in (11, 12))
-                    rows.append((doc_id, n, one, two, keys, tokens.view(np.int64) if keys else None))
+                    rows.append((doc_id, n, one, two, keys, tokens.view(np.int64) if keys else None, parities(tokens) if keys else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    return docs.mapInArrow(sign, "doc_id long, n long, one long, two long, keys array<long>, tokens array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n long, one long, two long, keys array<long>, tokens array<long>, bitmap array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -119,6 +128,12 @@ def _fit(a: str, b: str) -> Column:
     return (F.col(f"{a}_room") >= F.col(f"{b}_n")) & (F.col(f"{b}_room") >= F.col(f"{a}_n"))
 
 
+def _close(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps of two sets differ in no more bits than similar sets of these sizes can differ in tokens."""
+    differ = sum((F.bit_count(F.col(f"{a}_bitmap")[i].bitwiseXOR(F.col(f"{b}_bitmap")[i])) for i in range(BITMAP)), F.lit(0))
+    return differ * (100 + percent) <= (100 - percent) * (F.col(f"{a}_n") + F.col(f"{b}_n"))
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs of ids whose sets can be similar."""
     return rows.where((F.col("a") != F.col("b")) & _fit("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -162,12 +177,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, size: int = 4) -> DataF
     links = space.save(_similar(_pairs(near), sets, percent), "links")
 
     # What is left to compare: under each key, the documents outside its largest group with all those of other groups.
-    keyed = keyed.join(components(links, space).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    linked = sets.select("doc_id", "bitmap").join(components(links, space).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    keyed = keyed.join(linked.withColumn("root", F.coalesce("root", "doc_id")), "doc_id")
     parts = keyed.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("held"))
     split = keyed.join(parts.where("held > 1"), "key")
-    split = space.save(split.select("key", "doc_id", "n", "room", "root", (F.col("root") == F.col("largest")).alias("main")), "split")
-    left, right = (split.select("key", *(F.col(c).alias(k) for c, k in (("doc_id", side), *((c, f"{side}_{c}") for c in ("n", "room", "root", "main"))))) for side in "ab")
-    across = left.where("not a_main").join(right, "key").where((F.col("a_root") != F.col("b_root")) & (F.col("b_main") | (F.col("a") < F.col("b"))) & _fit("a", "b"))
+    split = space.save(split.select("key", "doc_id", "n", "room", "bitmap", "root", (F.col("root") == F.col("largest")).alias("main")), "split")
+    left, right = (split.select("key", *(F.col(c).alias(k) for c, k in (("doc_id", side), *((c, f"{side}_{c}") for c in ("n", "room", "bitmap", "root", "main"))))) for side in "ab")
+    across = left.where("not a_main").join(right, "key").where((F.col("a_root") != F.col("b_root")) & (F.col("b_main") | (F.col("a") < F.col("b"))) & _fit("a", "b") & _close("a", "b", percent))
     rest = space.save(_similar(_pairs(across), sets, percent), "more-links")
 
     same = nodes.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
