@@ -14,7 +14,7 @@ from clickweave.llm.bpe import EditableEncoding, PrefixEncoder, bpe_encode, read
 from clickweave.llm.chunks import PATTERN
 from clickweave.llm.fuzzy_lines import remove_repeated_lines
 from clickweave.llm.licenses import scan_licenses
-from clickweave.llm.near_copies import near_copy_groups
+from clickweave.llm.near_copies import near_copy_groups, parities
 from clickweave.llm.passages import remove_repeated_passages
 from clickweave.llm.personal_data import FORMATS, find_personal_data, fit_spans, labelled_spans, with_features
 from clickweave.llm.quality import score_quality
@@ -139,3 +139,14 @@ def test_token_totals_take_a_batch_once(spark, tmp_path):
     assert totals.commit("one", first) and not totals.commit("one", first)
     totals.commit("two", signed_changes(frame(("s", "en", "t", 5), (None, "de", "t", None)), frame(("s", "en", "t", 6))))
     assert rows(totals.totals()) == [("s", "en", "t", 2, 13)]
+
+
+@pytest.mark.parametrize("n", [0, 1, 40, 3000])
+def test_set_bitmaps_never_differ_more_than_the_sets(n):
+    random = np.random.default_rng(n)
+    for changed in (0, 1, n // 10, n):
+        a = np.unique(random.integers(0, 2**63, n, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[changed:], random.integers(0, 2**63, changed, dtype=np.uint64)]))
+        differ = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert differ <= len(np.setxor1d(a, b))
+        assert (differ - len(np.setxor1d(a, b))) % 2 == 0
