@@ -1,8 +1,10 @@
 """Removal of lines that nearly repeat another line of the corpus, by MinHash.
 
-Each line gets a signature of its character shingles, and lines that agree in a band of it are candidates.  The lines of
-a band are compared with one of them, on their exact shingle sets.  Lines that are linked, also through others, form a
-component, of which the first line in the corpus stays.
+Each line gets a signature of its character shingles, and lines that agree in a band of it are candidates.  Lines that
+are linked, also through others, form a component, of which the first line in the corpus stays.  So the lines of a band
+are first compared with one of them, on their exact shingle sets, and only those that are not in one component after that
+are compared with each other; no link within a band is lost.  There, a bitmap of each line's shingles rules out most pairs
+inside the join: two bitmaps never differ in more bits than the sets in shingles.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.components import components
@@ -20,11 +22,16 @@ from clickweave.llm.hashing import groups, mixed, shingles
 from clickweave.sources.store import Workspace
 
 BANDS, ROWS = 8, 4
+#: 64-bit words of a line's bitmap.
+BITMAP = 8
 LAST_ID = 2**63 - 1
 
 
-def signatures(lines: list[str], size: int) -> np.ndarray:
-    """For each line, a hash of every band of a one-permutation MinHash of its shingles of ``size`` characters."""
+def signatures(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, a hash of every band of a one-permutation MinHash of its shingles of ``size`` characters.
+
+    The second array has a bitmap of each line: the bits that its shingles fall on.
+    """
     bins = BANDS * ROWS
     text = "".join(lines)
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -33,6 +40,8 @@ def signatures(lines: list[str], size: int) -> np.ndarray:
     hashes = mixed(shingles(mixed(points), size))
     inside = line_of[: len(hashes)] == line_of[size - 1 :]
     hashes, line_of = hashes[inside], line_of[: len(inside)][inside]
+    bits = np.zeros((len(lines), 64 * BITMAP), bool)
+    bits[line_of, ((hashes >> np.uint64(40)) % np.uint64(64 * BITMAP)).astype(np.int64)] = True
     none = np.uint64(2**64 - 1)
     least = np.full(len(lines) * bins, none)
     np.minimum.at(least, line_of * bins + (hashes % np.uint64(bins)).astype(np.int64), hashes)
@@ -42,12 +51,13 @@ def signatures(lines: list[str], size: int) -> np.ndarray:
         if not empty.any():
             break
         least = np.where(empty, np.roll(least, -1, axis=1), least)
-    return np.stack([mixed(shingles(mixed(least[:, b * ROWS : (b + 1) * ROWS].ravel()), ROWS)[::ROWS], b) for b in range(BANDS)], axis=1)
+    bands = [mixed(shingles(mixed(least[:, b * ROWS : (b + 1) * ROWS].ravel()), ROWS)[::ROWS], b) for b in range(BANDS)]
+    return np.stack(bands, axis=1), np.packbits(bits, axis=1).view(np.int64)
 
 
 def _lines(docs: DataFrame, size: int, min_words: int) -> DataFrame:
-    """Place, 64-bit content hash (Spark's ``xxhash64``) and band hashes of every line that is long enough."""
-    names = ["doc_id", "at", "line", "bands"]
+    """Place, 64-bit content hash (Spark's ``xxhash64``), shingles, band hashes and bitmap of every line that is long enough."""
+    names = ["doc_id", "at", "line", "n", "bands", "bitmap"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,10 +67,17 @@ def _lines(docs: DataFrame, size: int, min_words: int) -> DataFrame:
                 if rows:
                     docs_, at, lines = map(list, zip(*rows, strict=True))
                     hashes = np.array([xxhash.xxh64_intdigest(x, seed=42) for x in lines], np.uint64).view(np.int64)
-                    bands = pa.FixedSizeListArray.from_arrays(pa.array(signatures(lines, size).view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes), bands], names)
+                    n = pa.array([len(x) - size + 1 for x in lines], pa.int64())
+                    lists = (pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in signatures(lines, size))
+                    yield pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes), n, *lists], names)
+
+    return docs.mapInArrow(read, "doc_id long, at int, line long, n long, bands array<long>, bitmap array<long>")
 
-    return docs.mapInArrow(read, "doc_id long, at int, line long, bands array<long>")
+
+def _close(percent: int) -> Column:
+    """Whether the bitmaps of two lines differ in no more bits than similar lines of these lengths can differ in shingles."""
+    differ = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(BITMAP)), F.lit(0))
+    return differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("other_n"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words: int = 5) -> DataFrame:
@@ -74,14 +91,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = space.save(_lines(docs, size, min_words), "lines")
 
-    banded = lines.select("line", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("line").alias("other"), F.max("line").alias("most")).where("other < most").select("band", "other")
-    pairs = space.save(banded.join(shared, "band").where("line <> other").select("line", "other").distinct(), "pairs")
+    # Of each distinct line: where it is first, and what candidates are found by.
+    once = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"), *(F.first(c).alias(c) for c in ("n", "bands", "bitmap")))
+    once = space.save(once, "distinct-lines")
+    banded = once.select("line", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("line").alias("other"), F.count("*").alias("held")).where("held > 1").select("band", "other")
+    banded = space.save(banded.join(shared, "band"), "bands")
 
-    # Read the candidates' texts from the first document that has each.
-    wanted = pairs.select("line").union(pairs.select("other")).distinct()
-    where = lines.join(wanted, "line").groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"))
+    where = once.select("line", "doc_id", "at").join(banded.select("line").distinct(), "line")
     content = docs.join(where, "doc_id").select("line", F.split("text", "\n", -1)[F.col("at")].alias("content")).where(F.xxhash64("content") == F.col("line")).distinct()
+    content = space.save(content, "contents")
 
     @F.arrow_udf("boolean")
     def similar(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -93,10 +112,23 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words:
                 out.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.array(out, pa.bool_())
 
-    both = pairs.join(content, "line").join(content.select(F.col("line").alias("other"), F.col("content").alias("second")), "other")
-    roots = components(both.where(similar("content", "second")).select("line", "other"), space)
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(content, "line").join(content.select(F.col("line").alias("other"), F.col("content").alias("second")), "other")
+        return both.where(similar("content", "second")).select("line", "other")
+
+    near = components(links(banded.where("line <> other").select("line", "other")), space)
+
+    # What is left to compare: in each band, the lines outside its largest component with all those of other components.
+    rooted = banded.select("band", "line").join(near.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+    parts = rooted.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("held"))
+    split = rooted.join(parts.where("held > 1"), "band").join(once.select("line", "n", "bitmap"), "line")
+    split = space.save(split.select("band", "line", "n", "bitmap", "root", (F.col("root") == F.col("largest")).alias("main")), "split")
+    others = split.select("band", F.col("line").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("n", "bitmap", "root", "main")))
+    across = split.where("not main").join(others, "band").where((F.col("root") != F.col("other_root")) & (F.col("other_main") | (F.col("line") < F.col("other"))) & _close(percent))
+    rest = links(across.select("line", "other"))
+    roots = components(near.union(rest), Workspace(docs.sparkSession, "fuzzy-lines"))
 
-    places = lines.drop("bands").join(roots.withColumnRenamed("node", "line"), "line", "left").select("doc_id", "at", F.coalesce("root", "line").alias("root"))
+    places = lines.select("doc_id", "at", "line").join(roots.withColumnRenamed("node", "line"), "line", "left").select("doc_id", "at", F.coalesce("root", "line").alias("root"))
     first = places.groupBy("root", "doc_id").agg(F.min("at").alias("at"), F.count("*").alias("n")).groupBy("root")
     first = first.agg(F.min("doc_id").alias("first_id"), F.min_by("at", "doc_id").alias("first_at"), F.sum("n").alias("n")).where("n > 1")
     again = places.join(first, "root").where("doc_id <> first_id or at <> first_at")

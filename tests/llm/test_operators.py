@@ -102,6 +102,19 @@ def test_repeated_lines_keep_the_first(spark):
     assert {r[0]: r[1] for r in got.collect()} == {1: texts[0][1], 2: "short\nshort", 3: "", 4: None, 5: "", None: ""}
 
 
+def test_repeated_lines_of_a_family_are_found(spark):
+    # Invented lines: all start alike, and each one has a near copy with another word.
+    shared, words = "this notice comes with every one of the pages that are printed for the members of the club and it says that", random.Random(0)
+    texts = []
+    for i in range(400):
+        own = words.choices(VOCABULARY, k=14)
+        texts.append((i, " ".join([shared, *own])))
+        own[3] = words.choice(VOCABULARY)
+        texts.append((1000 + i, " ".join([shared, *own])))
+    got = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r[0] for r in got.collect() if r[1]} == set(range(400))
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame(ITEMS, "item_id string, text string")
     for result in (remove_repeated_passages(none), find_leaks(none, items), near_copy_groups(none), score_quality(none, []), scan_licenses(none), remove_repeated_lines(none)):
