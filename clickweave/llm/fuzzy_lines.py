@@ -3,8 +3,8 @@
 Each line gets a signature of its character shingles, and lines that agree in a band of it are candidates.  Lines that
 are linked, also through others, form a component, of which the first line in the corpus stays.  So the lines of a band
 are first compared with one of them, on their exact shingle sets, and only those that are not in one component after that
-are compared with each other; no link within a band is lost.  There, a bitmap of each line's shingles rules out most pairs
-inside the join: two bitmaps never differ in more bits than the sets in shingles.
+are compared with each other; no link within a band is lost.  A bitmap of each line's shingles rules out most pairs before
+that, inside the join: two bitmaps never differ in more bits than the sets in shingles.
 """
 
 from __future__ import annotations
@@ -21,27 +21,43 @@ from clickweave.llm.components import components
 from clickweave.llm.hashing import groups, mixed, shingles
 from clickweave.sources.store import Workspace
 
+#: Characters of a shingle.
+SIZE = 7
+SPACE = " \t\n\v\f\r"
 BANDS, ROWS = 8, 4
 #: 64-bit words of a line's bitmap.
-BITMAP = 8
+BITMAP = 16
 LAST_ID = 2**63 - 1
 
 
-def signatures(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each line, a hash of every band of a one-permutation MinHash of its shingles of ``size`` characters.
-
-    The second array has a bitmap of each line: the bits that its shingles fall on.
-    """
-    bins = BANDS * ROWS
+def _shingles(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of ``size`` characters of all lines, and the line that each is from."""
     text = "".join(lines)
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     line_of = np.repeat(np.arange(len(lines)), lengths)
     hashes = mixed(shingles(mixed(points), size))
     inside = line_of[: len(hashes)] == line_of[size - 1 :]
-    hashes, line_of = hashes[inside], line_of[: len(inside)][inside]
-    bits = np.zeros((len(lines), 64 * BITMAP), bool)
-    bits[line_of, ((hashes >> np.uint64(40)) % np.uint64(64 * BITMAP)).astype(np.int64)] = True
+    return hashes[inside], line_of[: len(inside)][inside]
+
+
+def bitmaps(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, the number of its distinct shingles, and bits that say whether an odd number of them fall on each."""
+    hashes, line_of = _shingles(lines, size)
+    order, bits = np.lexsort((hashes, line_of)), 64 * BITMAP
+    hashes, line_of = hashes[order], line_of[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (line_of[1:] != line_of[:-1])
+    hashes, line_of = hashes[new], line_of[new]
+    places = line_of * bits + ((hashes >> np.uint64(40)) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(places, minlength=len(lines) * bits).astype(np.uint8) & 1
+    return np.bincount(line_of, minlength=len(lines)), np.packbits(odd).view(np.int64).reshape(-1, BITMAP)
+
+
+def signatures(lines: list[str], size: int) -> np.ndarray:
+    """For each line, a hash of every band of a one-permutation MinHash of its shingles of ``size`` characters."""
+    bins = BANDS * ROWS
+    hashes, line_of = _shingles(lines, size)
     none = np.uint64(2**64 - 1)
     least = np.full(len(lines) * bins, none)
     np.minimum.at(least, line_of * bins + (hashes % np.uint64(bins)).astype(np.int64), hashes)
@@ -51,48 +67,68 @@ def signatures(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
         if not empty.any():
             break
         least = np.where(empty, np.roll(least, -1, axis=1), least)
-    bands = [mixed(shingles(mixed(least[:, b * ROWS : (b + 1) * ROWS].ravel()), ROWS)[::ROWS], b) for b in range(BANDS)]
-    return np.stack(bands, axis=1), np.packbits(bits, axis=1).view(np.int64)
+    return np.stack([mixed(shingles(mixed(least[:, b * ROWS : (b + 1) * ROWS].ravel()), ROWS)[::ROWS], b) for b in range(BANDS)], axis=1)
+
 
+def _lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix of 64-bit values."""
+    return pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int64).ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
 
-def _lines(docs: DataFrame, size: int, min_words: int) -> DataFrame:
-    """Place, 64-bit content hash (Spark's ``xxhash64``), shingles, band hashes and bitmap of every line that is long enough."""
-    names = ["doc_id", "at", "line", "n", "bands", "bitmap"]
+
+def long_enough(line: Column, size: int = SIZE) -> Column:
+    """Whether a line is compared with others: it has ``size`` characters or more without the white space around it."""
+    return F.length(F.btrim(line, F.lit(SPACE))) >= size
+
+
+def _lines(docs: DataFrame, size: int) -> DataFrame:
+    """Place, 64-bit content hash (Spark's ``xxhash64``) and band hashes of every ``long_enough`` line."""
+    names = ["doc_id", "at", "line", "bands"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for a, b in groups(texts):
-                rows = [(i, at, line) for i, t in zip(ids[a:b], texts[a:b], strict=True) for at, line in enumerate((t or "").split("\n")) if len(line) >= size and len(line.encode().split()) >= min_words]
+                rows = [(i, at, line) for i, t in zip(ids[a:b], texts[a:b], strict=True) for at, line in enumerate((t or "").split("\n")) if len(line.strip(SPACE)) >= size]
                 if rows:
                     docs_, at, lines = map(list, zip(*rows, strict=True))
                     hashes = np.array([xxhash.xxh64_intdigest(x, seed=42) for x in lines], np.uint64).view(np.int64)
-                    n = pa.array([len(x) - size + 1 for x in lines], pa.int64())
-                    lists = (pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in signatures(lines, size))
-                    yield pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes), n, *lists], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes), _lists(signatures(lines, size))], names)
+
+    return docs.mapInArrow(read, "doc_id long, at int, line long, bands array<long>")
+
+
+def _measured(content: DataFrame, size: int) -> DataFrame:
+    """``line`` and ``content`` with ``bitmaps`` of the content."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch.column(1).to_pylist()
+            for a, b in groups(lines, 1 << 17):
+                n, bits = bitmaps(lines[a:b], size)
+                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, pa.array(n, pa.int64()), _lists(bits)], ["line", "content", "n", "bitmap"])
 
-    return docs.mapInArrow(read, "doc_id long, at int, line long, n long, bands array<long>, bitmap array<long>")
+    return content.mapInArrow(measure, "line long, content string, n long, bitmap array<long>")
 
 
 def _close(percent: int) -> Column:
-    """Whether the bitmaps of two lines differ in no more bits than similar lines of these lengths can differ in shingles."""
+    """Whether the bitmaps of two lines differ in no more bits than similar lines of these sizes can differ in shingles."""
     differ = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(BITMAP)), F.lit(0))
     return differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("other_n"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, size: int = SIZE) -> DataFrame:
     """``id`` and ``repeats``, the places from 0 of the lines to remove, for each document that has any.
 
     Two lines are linked if the Jaccard similarity of their sets of ``size``-character shingles is ``percent`` or more;
-    lines of under ``min_words`` words or ``size`` characters repeat by chance and always stay.  Of linked lines the one
-    with the smallest doc_id, and there the first, stays.  A missing id is returned as ``LAST_ID`` and comes last.
+    lines of under ``size`` characters, such as a closing bracket, repeat by chance and always stay.  Words do not count,
+    as many scripts have no spaces between them.  Of linked lines the one with the smallest doc_id, and there the first, stays.  A missing id is returned as ``LAST_ID`` and comes last.
     """
     space = Workspace(docs.sparkSession, "fuzzy-lines")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = space.save(_lines(docs, size, min_words), "lines")
+    lines = space.save(_lines(docs, size), "lines")
 
-    # Of each distinct line: where it is first, and what candidates are found by.
-    once = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"), *(F.first(c).alias(c) for c in ("n", "bands", "bitmap")))
+    # Of each distinct line: where it is first, and its bands.
+    once = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"), F.first("bands").alias("bands"))
     once = space.save(once, "distinct-lines")
     banded = once.select("line", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("line").alias("other"), F.count("*").alias("held")).where("held > 1").select("band", "other")
@@ -100,7 +136,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words:
 
     where = once.select("line", "doc_id", "at").join(banded.select("line").distinct(), "line")
     content = docs.join(where, "doc_id").select("line", F.split("text", "\n", -1)[F.col("at")].alias("content")).where(F.xxhash64("content") == F.col("line")).distinct()
-    content = space.save(content, "contents")
+    content = space.save(_measured(content, size), "contents")
 
     @F.arrow_udf("boolean")
     def similar(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -113,7 +149,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words:
             yield pa.array(out, pa.bool_())
 
     def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(content, "line").join(content.select(F.col("line").alias("other"), F.col("content").alias("second")), "other")
+        second = content.select(F.col("line").alias("other"), F.col("content").alias("second"), F.col("n").alias("other_n"), F.col("bitmap").alias("other_bitmap"))
+        both = pairs.distinct().join(content, "line").join(second, "other").where(_close(percent))
         return both.where(similar("content", "second")).select("line", "other")
 
     near = components(links(banded.where("line <> other").select("line", "other")), space)
@@ -121,7 +158,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 7, min_words:
     # What is left to compare: in each band, the lines outside its largest component with all those of other components.
     rooted = banded.select("band", "line").join(near.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
     parts = rooted.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("held"))
-    split = rooted.join(parts.where("held > 1"), "band").join(once.select("line", "n", "bitmap"), "line")
+    split = rooted.join(parts.where("held > 1"), "band").join(content.select("line", "n", "bitmap"), "line")
     split = space.save(split.select("band", "line", "n", "bitmap", "root", (F.col("root") == F.col("largest")).alias("main")), "split")
     others = split.select("band", F.col("line").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("n", "bitmap", "root", "main")))
     across = split.where("not main").join(others, "band").where((F.col("root") != F.col("other_root")) & (F.col("other_main") | (F.col("line") < F.col("other"))) & _close(percent))

@@ -115,6 +115,12 @@ def test_repeated_lines_of_a_family_are_found(spark):
     assert {r[0] for r in got.collect() if r[1]} == set(range(400))
 
 
+def test_repeated_lines_of_few_words_are_found(spark):
+    texts = ["All rights reserved\n}", "我们昨天在河边看见了一只很大的白色的鸟", "          \nAll rights reserved\n}", "          \n我们昨天在河边看见了一只很大的白色的鸟"]
+    got = remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert [r[1] for r in rows(got)] == [*texts[:2], "          \n}", "          "]
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame(ITEMS, "item_id string, text string")
     for result in (remove_repeated_passages(none), find_leaks(none, items), near_copy_groups(none), score_quality(none, []), scan_licenses(none), remove_repeated_lines(none)):
