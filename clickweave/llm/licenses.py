@@ -1,9 +1,10 @@
-"""License notices in documents, by an exact set-similarity join of their lines with templates.
+"""License notices in documents, by an exact set-similarity join of their word windows with templates.
 
-A line matches a template if it holds at least a given share of the template's distinct words.  Only words of the
-templates can matter, so one pass reduces each line to those.  The words are then ordered by how many lines hold them:
-a matching line must share one of a template's rarest words (its prefix), which makes the join an equality join on
-rare words, and length and position bounds drop most pairs before the exact count.
+A document matches a template if a window of about the template's length, across line breaks, holds at least a given
+share of the template's distinct words, and all that name the license.  Only words of the templates can matter, so one
+pass reduces each document to the places of those.  The words are then ordered by how many documents hold them: a match
+must share one of a template's rarest words (its prefix), which makes the join an equality join on rare words, and size
+and position bounds drop most pairs before the windows are counted.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.words import BETWEEN_IN_LINE, lowered, spaced, word_count
+from clickweave.llm.words import spaced, word_count
 from clickweave.sources.store import Workspace
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Opening or naming lines of common licenses, by label.
+#: Words that tell licenses apart where the rest of a notice is the same.
+NAMES = ["mit", "apache", "gnu", "mozilla", "creative", "commons"]
+
+#: Opening or naming passages of common licenses, by label.
 TEMPLATES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("mit", "Released under the MIT License"),
@@ -56,41 +60,49 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """Licenses named or quoted in each document.
 
     Returns doc_id, n_words, the places where a license is named (n_base, first_word, last_word, base_labels), labels
-    that also hold those of matching templates, and score: the largest share of a template found in a line, or 1 where
-    a license is named.  A NULL or empty text has no words and no labels.  Only doc_id and text of ``docs`` are read;
+    that also hold those of matching templates, and score: the largest share of a matching template found in a window, or
+    1 where a license is named.  A window has at least ``containment`` times the template's distinct words, and at most
+    the template's words divided by it.  A NULL or empty text has no words and no labels.  Only doc_id and text of ``docs`` are read;
     doc_id must be unique.
     """
     spark = docs.sparkSession
     space = Workspace(spark, "licenses")
     texts = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
-    sets = texts.select("template", "label", F.array_distinct(F.split(spaced(F.col("text")), " ")).alias("words"))
+    sets = texts.select("template", "label", F.array_distinct(F.split(spaced(F.col("text")), " ")).alias("words"), F.floor(word_count(spaced(F.col("text"))) / F.lit(containment)).cast("int").alias("span"))
     vocabulary = sorted({w for row in sets.collect() for w in row["words"]})  # of the given templates only
-    known = F.array(*map(F.lit, vocabulary))
-
-    lines = F.split(F.regexp_replace(lowered(F.col("text")), BETWEEN_IN_LINE, " "), "\n")
-    shared = F.transform(F.col("lines"), lambda line: F.array_intersect(F.split(line, " "), known))
-    padded = F.concat(F.lit(" "), F.regexp_replace(F.array_join("lines", " "), " {2,}", " "), F.lit(" "))
-    padded = F.concat(F.lit(" "), F.trim(padded), F.lit(" "))
-    read = docs.select("doc_id", lines.alias("lines")).select("doc_id", padded.alias("padded"), shared.alias("shared"))
-    once = read.select("doc_id", word_count(F.trim("padded")).alias("n_words"), *(c.alias(n) for n, c in _places(F.col("padded")).items()), F.filter("shared", lambda s: F.size(s) > 0).alias("shared"))
-    found = space.save(once, "lines")
-
-    blocks = found.select("doc_id", F.posexplode("shared").alias("line", "have"))
-    counts = blocks.select(F.explode("have").alias("word")).groupBy("word").count()
-    # Words no line has are the rarest.
-    ranked = sets.select("template", "label", F.size("words").alias("size"), "words", F.explode("words").alias("word")).join(F.broadcast(counts), "word", "left")
+
+    read = docs.select("doc_id", F.concat(F.lit(" "), spaced(F.col("text")), F.lit(" ")).alias("padded"))
+    known = F.array_compact(F.transform(F.split(F.trim("padded"), " "), lambda w, i: F.when(w.isin(vocabulary), F.struct(i.alias("at"), w.alias("word")))))
+    once = read.select("doc_id", word_count(F.trim("padded")).alias("n_words"), *(c.alias(n) for n, c in _places(F.col("padded")).items()), known.alias("known"))
+    found = space.save(once.withColumn("have", F.array_distinct("known.word")), "words")
+
+    counts = found.select(F.explode("have").alias("word")).groupBy("word").count()
+    # Words no document has are the rarest.
+    ranked = sets.select("template", "label", "span", F.size("words").alias("size"), "words", F.explode("words").alias("word")).join(F.broadcast(counts), "word", "left")
     order = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word")))
     need = F.ceil(F.col("size") * F.lit(containment)).cast("int")
-    ordered = ranked.groupBy("template", "label", "size", "words").agg(order.alias("ordered")).withColumn("need", need)
-    prefix = ordered.select("template", "label", "size", "words", "need", F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - F.col("need") + 1)).alias("position", "token"))
-    prefix = prefix.withColumn("word", F.col("token.word")).drop("token")
+    ordered = ranked.groupBy("template", "label", "span", "size", "words").agg(order["word"].alias("ordered")).withColumn("need", need)
+    names = F.array_intersect("words", F.array(*map(F.lit, NAMES))).alias("names")
+    prefix = ordered.select("template", "label", "span", "size", "words", "need", names, "ordered", F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - F.col("need") + 1)).alias("position", "word"))
+    prefix = prefix.withColumn("rarer", F.slice("ordered", F.lit(1), F.col("position"))).drop("ordered")
+
+    rare = found.select("doc_id", "known", "have", F.explode("have").alias("word")).join(F.broadcast(prefix), "word")  # as large as the templates
+    # Each document meets a template once, by the rarest word they share.
+    possible = rare.where((F.size("have") >= F.col("need")) & (F.col("size") - F.col("position") >= F.col("need")) & ~F.arrays_overlap("have", "rarer"))
+    possible = possible.where((F.size(F.array_intersect("have", "words")) >= F.col("need")) & (F.size(F.array_except("names", "have")) == 0))
+    own = possible.select("doc_id", "label", "span", "size", "need", "names", F.filter("known", lambda k: F.array_contains("words", k["word"])).alias("own"))
+
+    def held(first: Column, i: Column) -> Column:
+        """Distinct words of the template in the window that starts with its word number ``i``; 0 without the names."""
+        window = F.filter(F.slice("own", i + 1, F.col("span")), lambda k: k["at"] < first["at"] + F.col("span"))
+        words = F.array_distinct(F.transform(window, lambda k: k["word"]))
+        return F.when(F.size(F.array_except("names", words)) == 0, F.size(words)).otherwise(0)
 
-    rare = blocks.select("doc_id", "line", "have", F.explode("have").alias("word")).join(F.broadcast(prefix), "word")  # as large as the templates
-    possible = rare.where((F.size("have") >= F.col("need")) & (F.col("size") - F.col("position") >= F.col("need")))
-    overlap = F.size(F.array_intersect("have", "words"))
-    matches = possible.where(overlap >= F.col("need")).groupBy("doc_id").agg(F.collect_set("label").alias("quoted"), F.max(overlap / F.col("size")).alias("share"))
+    most = own.select("doc_id", "label", "size", "need", F.array_max(F.transform("own", held)).alias("most"))
+    match = F.col("most") >= F.col("need")
+    matches = most.groupBy("doc_id").agg(F.collect_set(F.when(match, F.col("label"))).alias("quoted"), F.max(F.when(match, F.col("most") / F.col("size"))).alias("share"))
 
-    both = found.drop("shared").join(matches, "doc_id", "left")
+    both = found.drop("known", "have").join(matches, "doc_id", "left")
     none = F.array().cast("array<string>")
     labels = F.array_sort(F.array_union("base", F.coalesce("quoted", none)))
     return both.select(

@@ -94,6 +94,16 @@ def test_named_licenses(docs):
     assert rows(got) == sorted(((i, *plain.named_licenses(text)) for i, text in DOCS), key=repr)
 
 
+def test_quoted_licenses_across_lines(spark):
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:"
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
+    far = f"The book was released {prose(30)} under the license of {prose(30)} MIT"
+    texts = [bsd, mpl, mit, f"{prose(300)}\n{bsd}\n{prose(300)}\n{mit}", "Released under the Apache License", far, mpl.replace("Mozilla", "Eclipse"), "Released under the license of MIT"]
+    got = scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert [(r["labels"], r["score"]) for r in got.orderBy("doc_id").collect()] == [("bsd", 1), ("mpl", 1), ("mit", 1), ("bsd,mit", 1), ("apache", 1), ("", 0), ("", 0), ("mit", 1)]
+
+
 def test_repeated_lines_keep_the_first(spark):
     line, other = "the quick brown fox jumps over the lazy dog near the river bank", "a quite different line of words stands here today"
     texts = [(1, f"{other}\n{line}"), (2, f"short\n{line}!\nshort"), (3, line), (4, None), (5, ""), (None, line)]
