@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.benchmark_leaks import find_leaks
 from clickweave.llm.bpe import bpe_encode
-from clickweave.llm.fuzzy_lines import remove_repeated_lines
+from clickweave.llm.fuzzy_lines import long_enough, remove_repeated_lines
 from clickweave.llm.near_copies import near_copy_groups
 from clickweave.llm.quality import fit_rules, score_quality
 from clickweave.sources.store import Workspace
@@ -33,9 +33,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that nearly repeat an earlier one, and documents of which nothing is left."""
-    cut = remove_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    """Drop lines that nearly repeat an earlier one, and documents of which nothing is left.
+
+    Lines that are too short to be compared do not count as left where others were dropped.
+    """
+    cut = remove_repeated_lines(docs.withColumn("before", F.length("text"))).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = F.exists(F.split("text", "\n", -1), lambda line: long_enough(line))
+    return cut.where((F.length("text") == F.col("before")) | left).drop("before").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
