@@ -43,8 +43,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return _only(docs, near_copy_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Copies share 80% of their five-word shingles, so one changed passage in ten does not make another document.
+    """
+    return _only(docs, near_copy_groups(docs, percent=80, size=5).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What single stages of the corpus pipeline keep, on made-up documents."""
 
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, keep_one_copy
 
 
 def kept(stage, spark, texts):
@@ -11,3 +11,9 @@ def kept(stage, spark, texts):
 def test_no_stub_of_short_lines_stays(spark):
     text = "The river was high that spring\nOh!\nand nobody crossed it before May"
     assert kept(drop_repeated_lines, spark, [text, text, "Oh!", f"{text}\nbut one man did"]) == {0: text, 2: "Oh!", 3: "Oh!\nbut one man did"}
+
+
+def test_a_copy_with_one_changed_passage_goes(spark):
+    words = [f"word{i}" for i in range(1000)]
+    changed, half = (words[:400] + [f"other{i}" for i in range(n)] + words[400 + n :] for n in (90, 500))
+    assert set(kept(keep_one_copy, spark, [" ".join(x) for x in (words, changed, half)])) == {0, 2}
