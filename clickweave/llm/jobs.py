@@ -55,13 +55,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Count the tokens of every document, commit them as a batch, and return the stored totals."""
-    path = _tokenizer("byte_bpe_50k.json", tokenizer_dir)
-    counts = _table(spark, folder).select(
-        "source", "lang", F.lit(tokenizer_version(path)).alias("tokenizer"), token_count(spark, F.col("text"), path).alias("n_tokens")
-    )
-    totals = TokenTotals(spark, Workspace(spark, "token-totals").path)
-    totals.commit("documents", signed_changes(None, counts))
+    """Count the tokens of every document, bring stored totals to that state in several batches, and return them.
+
+    One document in eight comes in as its first half and is revised, another one is deleted and comes back, and a third
+    is new in the last batch.  The batch of revisions is sent twice.
+    """
+    path, space = _tokenizer("byte_bpe_50k.json", tokenizer_dir), Workspace(spark, "token-totals")
+    part, text = F.pmod(F.xxhash64("doc_id"), F.lit(8)), F.col("text")
+    draft = F.when(part == 0, F.left(text, F.floor(F.length(text) / 2).cast("int")))
+    version = F.lit(tokenizer_version(path)).alias("tokenizer")
+    counts = _table(spark, folder).select("source", "lang", version, part.alias("part"), token_count(spark, text, path).alias("n_tokens"), token_count(spark, draft, path).alias("draft"))
+    counts = space.save(counts, "counts")
+
+    drafts, whole = counts.where("part = 0").withColumn("n_tokens", F.col("draft")), counts.where("part = 0")
+    revised = signed_changes(drafts, whole)
+    totals = TokenTotals(spark, space.table_path("totals"))
+    totals.commit("first", signed_changes(None, drafts.unionByName(counts.where("part between 1 and 6"))))
+    totals.commit("revised", revised)
+    totals.commit("deleted", signed_changes(counts.where("part = 1"), None))
+    totals.commit("revised", revised)
+    totals.commit("last", signed_changes(None, counts.where("part in (1, 7)")))
     return totals.totals()
 
 

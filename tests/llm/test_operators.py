@@ -13,12 +13,13 @@ from clickweave.llm.benchmark_leaks import find_leaks
 from clickweave.llm.bpe import EditableEncoding, PrefixEncoder, bpe_encode, read_ranks
 from clickweave.llm.chunks import PATTERN
 from clickweave.llm.fuzzy_lines import remove_repeated_lines
+from clickweave.llm.jobs import token_totals
 from clickweave.llm.licenses import scan_licenses
 from clickweave.llm.near_copies import near_copy_groups, parities
 from clickweave.llm.passages import remove_repeated_passages
 from clickweave.llm.personal_data import FORMATS, find_personal_data, fit_spans, labelled_spans, with_features
 from clickweave.llm.quality import score_quality
-from clickweave.llm.token_counts import TokenTotals, signed_changes
+from clickweave.llm.token_counts import TokenTotals, signed_changes, token_count
 from clickweave.llm.token_files import pack, unpack
 
 RANDOM = random.Random(5)
@@ -170,6 +171,23 @@ def test_token_totals_take_a_batch_once(spark, tmp_path):
     assert rows(totals.totals()) == [("s", "en", "t", 2, 13)]
 
 
+def test_token_totals_are_kept_through_changes(spark, docs, tmp_path, monkeypatch):
+    docs.selectExpr("doc_id", "text", "if(doc_id % 3 = 0, null, 's') as source", "'en' as lang").write.parquet(str(tmp_path / "documents.parquet"))
+    sent, commit = [], TokenTotals.commit
+
+    def record(self, batch, changes):
+        taken = commit(self, batch, changes)
+        sent.append((taken, {r[0] for r in changes.select("n_docs").distinct().collect()}))
+        return taken
+
+    monkeypatch.setattr(TokenTotals, "commit", record)
+    got = {r["source"]: (r["n_docs"], r["n_tokens"]) for r in token_totals(spark, str(tmp_path)).collect()}
+    assert (True, {-1, 1}) in sent and (True, {-1}) in sent and (False, {-1, 1}) in sent
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = docs.select("doc_id", token_count(spark, docs["text"], path)).collect()
+    assert got == {s: (len(n), sum(n)) for s, n in ((s, [n for i, n in counts if (i % 3 == 0) == (s is None)]) for s in ("s", None))}
+
+
 @pytest.mark.parametrize("n", [0, 1, 40, 3000])
 def test_set_bitmaps_never_differ_more_than_the_sets(n):
     random = np.random.default_rng(n)
