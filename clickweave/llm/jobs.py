@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: ``job(spark, folder) -> DataFrame``.
 
 ``documents`` holds doc_id, text, lang, source and n_chars, ``benchmark`` item_id and text, ``labels`` doc_id and
-quality.  Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR names, unless another one is
+quality, ``embeddings`` vec_id and embedding.  Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR names, unless another one is
 given.  Jobs that change or encode texts return digests of what they made, next to the counts.
 """
 
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.benchmark_leaks import find_leaks
 from clickweave.llm.bpe import bpe_decode, bpe_encode
+from clickweave.llm.byte_repeats import remove_repeated_bytes
 from clickweave.llm.licenses import scan_licenses
 from clickweave.llm.near_copies import near_copy_groups
 from clickweave.llm.passages import remove_repeated_passages
 from clickweave.llm.fuzzy_lines import remove_repeated_lines
 from clickweave.llm.personal_data import FORMATS, find_personal_data, fit_spans, labelled_spans
+from clickweave.llm.phrases import collocations
 from clickweave.llm.quality import fit_rules, score_quality
 from clickweave.llm.token_counts import TokenTotals, signed_changes, token_count, tokenizer_version
 from clickweave.llm.token_files import read_token_files, write_token_files
+from clickweave.llm.whitening import whiten
 from clickweave.sources.store import Workspace
 
 END_ID = 2
@@ -121,3 +124,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Find documents that name or quote a license."""
     return scan_licenses(_table(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project every embedding on the four leading components, scaled to variance 1; a deviation beyond a long is NULL."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the bytes of strings of 50 bytes and more that a document before holds."""
+    return remove_repeated_bytes(_table(spark, folder)).withColumn("kept_sha256", _sha256("kept")).drop("kept")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder))

@@ -133,3 +133,40 @@ def little_endian(ids):
 
 def crc(ids):
     return zlib.crc32(little_endian(ids))
+
+
+def repeated_bytes(docs, size=50):
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for documents with distinct ids."""
+    first, out = {}, []
+    data = [(i, (t or "").encode()) for i, t in docs]
+    for i, b in data:
+        for k in range(len(b) - size + 1):
+            first[b[k : k + size]] = min(i, first.get(b[k : k + size], i))
+    for i, b in data:
+        gone = [False] * len(b)
+        for k in range(len(b) - size + 1):
+            if first[b[k : k + size]] < i:
+                gone[k : k + size] = [True] * size
+        spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
+        out.append((i, len(b), sum(gone), spans, bytes(x for x, g in zip(b, gone, strict=True) if not g)))
+    return out
+
+
+def collocations(docs, at_least, percent=80, top=2000):
+    """(lang, rank, phrase, a, l, r, n, score) for (lang, text) rows."""
+    counts, out = defaultdict(Counter), []
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            counts[lang or "und"].update(tuple(words[i : i + k]) for k in range(1, 5) for i in range(len(words) - k + 1))
+    for lang, f in counts.items():
+        phrases = {p: a for p, a in f.items() if len(p) > 1 and a >= at_least}
+        inside = {p[i : i + k] for p, a in phrases.items() for k in range(2, len(p)) for i in range(len(p) - k + 1) if 100 * a >= percent * f[p[i : i + k]]}
+        rows = []
+        for p, a in phrases.items():
+            if p not in inside:
+                score, _, left, right = min((2000000 * a // (f[p[:k]] + f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), left, right))
+        n = sum(c for p, c in f.items() if len(p) == 1)
+        out += [(lang, rank, p.decode(), -a, left, right, n, -score) for rank, (score, a, p, left, right) in enumerate(sorted(rows)[:top], 1)]
+    return out
