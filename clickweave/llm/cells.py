@@ -8,6 +8,7 @@ rules out less.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,20 @@ from pyspark.sql import DataFrame
 
 from clickweave.llm.sketch import CELL_BITS, reach
 
+
+class Bits:
+    """A bit for each cell, which travels compressed: over a small corpus nearly all bits are 0."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.data, 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.data = zlib.decompress(state)
+
+
 #: Keys that a task holds before it sends their cells.
 HELD = 1 << 21
 _LOW = 16
@@ -55,7 +70,7 @@ def frequent_bits(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.
         bucket, sums = None, np.zeros(1 << _LOW, np.int64)
 
         def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([np.packbits(sums >= at_least, bitorder="little").tobytes()], pa.binary())], ["bucket", "bits"])
+            return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([zlib.compress(np.packbits(sums >= at_least, bitorder="little").tobytes(), 1)], pa.binary())], ["bucket", "bits"])
 
         for batch in batches:
             for b, cells, counts in zip(*(batch.column(i) for i in range(3)), strict=True):
@@ -71,10 +86,10 @@ def frequent_bits(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.
     packed = rows.mapInArrow(pack, _PACKED).repartition("bucket").sortWithinPartitions("bucket")
     bits = np.zeros(1 << CELL_BITS - 3, np.uint8)
     for found in packed.mapInArrow(add, "bucket int, bits binary").collect():  # 4,096 rows of 8 KB at most
-        bits[found["bucket"] << _LOW - 3 : found["bucket"] + 1 << _LOW - 3] = np.frombuffer(found["bits"], np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(bits.tobytes())
+        bits[found["bucket"] << _LOW - 3 : found["bucket"] + 1 << _LOW - 3] = np.frombuffer(zlib.decompress(found["bits"]), np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(Bits(bits.tobytes()))
 
 
 def holds(bits: Broadcast, keys: np.ndarray) -> np.ndarray:
     """Whether each key may have reached the count that ``bits`` stands for."""
-    return reach(bits.value, keys, rows=1)
+    return reach(bits.value.data, keys, rows=1)
