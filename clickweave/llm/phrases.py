@@ -62,38 +62,43 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array]]:
         at = end
 
 
-def _pairs(words: _Words, langs: pa.Array) -> np.ndarray:
-    """A key for each word and the one after it, that depends on the language."""
+def _keys(words: _Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word a key, and one for the pair of it and the word after it; both depend on the language."""
     hashes = [np.array([xxhash.xxh3_64_intdigest(w) for w in names.to_pylist()], np.uint64) for names in (words.known, langs)]
     word = hashes[0][words.codes]
-    return mixed(mixed(word + mixed(hashes[1], 1)[words.lang]) + np.append(word[1:], word[:1]), 2)
+    own = mixed(word + mixed(hashes[1], 1)[words.lang])
+    return own, mixed(own + np.append(word[1:], word[:1]), 2)
 
 
 def _leaves(rows: DataFrame, at_least: int) -> DataFrame:
     """``lang``, ``suffix`` and ``n``, how often each suffix of up to DEPTH words occurs.
 
-    A suffix ends before a pair of words that cannot occur ``at_least`` times.
+    A suffix ends before a pair of words that cannot occur ``at_least`` times, and all words that cannot are counted as one
+    empty suffix.
     """
 
-    def pair_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words, langs in _read(batch):
-            yield _pairs(words, langs)[words.joined]
+            word, pair = _keys(words, langs)
+            once, counts = np.unique(word, return_counts=True)
+            yield np.concatenate([np.repeat(once, np.minimum(counts, at_least)), pair[words.joined]])
 
-    pairs = frequent_bits(rows, pair_keys, min(at_least, 255))
+    often = frequent_bits(rows, keys, min(at_least, 255))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, langs in _read(batch):
-                on = words.joined.copy()
-                on[on] = holds(pairs, _pairs(words, langs)[on])
-                n, v = len(on), len(words.known) + 1
-                first = words.codes + words.lang * v
+                known = pa.concat_arrays([words.known, pa.array([""], words.known.type)])  # the last one stands for all rare words
+                on, (word, pair) = words.joined.copy(), _keys(words, langs)
+                on[on] = holds(often, pair[on])
+                n, v = len(on), len(known)
+                first = np.where(on | holds(often, word), words.codes, v - 1) + words.lang * v
                 deep = np.flatnonzero(on)
                 alone = np.bincount(first[~on], minlength=1)
                 for depth_codes, counts in ((np.flatnonzero(alone)[:, None], alone[alone > 0]), _deep(first, words.codes, on, deep, v, n)):
                     if len(counts):
                         lang, code = np.divmod(depth_codes[:, 0], v)
-                        names = [words.known.take(pa.array(c, mask=c < 0)) for c in (code, *depth_codes[:, 1:].T)]
+                        names = [known.take(pa.array(c, mask=c < 0)) for c in (code, *depth_codes[:, 1:].T)]
                         suffix = pc.binary_join_element_wise(*names, pa.scalar(" ", pa.large_string()), null_handling="skip")
                         yield pa.RecordBatch.from_arrays([langs.take(pa.array(lang)).cast(pa.string()), suffix.cast(pa.string()), pa.array(counts)], ["lang", "suffix", "n"])
 
@@ -115,14 +120,14 @@ def _start(text: str | Column, words: int) -> Column:
     return F.substring_index(text, " ", words)
 
 
-def _grouped(leaves: DataFrame, budget: int, large: int) -> DataFrame:
+def _grouped(leaves: DataFrame, budget: int, large: int, space: Workspace) -> DataFrame:
     """Add ``group``, so that suffixes with a prefix in common are together and no group is expected beyond ``budget``.
 
     Prefixes with over ``large`` leaves are made longer by a word, up to all words but the last.
     """
     rows, groups = leaves.withColumn("prefix", _start("suffix", 1)), max(1, -(-2 * leaves.count() // budget))
     for words in range(2, DEPTH):
-        heavy = rows.groupBy("lang", "prefix").agg(F.count("*").alias("held")).where(F.col("held") > large)
+        heavy = space.save(rows.groupBy("lang", "prefix").agg(F.count("*").alias("held")).where(F.col("held") > large), f"large-{words - 1}")
         rows = rows.join(heavy, ["lang", "prefix"], "left").withColumn("prefix", F.when(F.col("held").isNull(), F.col("prefix")).otherwise(_start("suffix", words))).drop("held")
     return rows.withColumn("group", F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)))
 
@@ -154,7 +159,7 @@ def phrase_counts(docs: DataFrame, at_least: int = 30, budget: int = BUDGET, lar
     """
     space = Workspace(docs.sparkSession, "phrases")
     leaves = space.save(_leaves(docs.select(F.col("lang").cast("string"), F.col("text").cast("string")), at_least), "leaves")
-    nodes = _grouped(leaves, budget, large).select("group", "lang", "suffix", "n").groupBy("group").applyInArrow(lambda t: _subtrees(t.select(["lang", "suffix", "n"])), "lang string, phrase string, words int, n long")
+    nodes = _grouped(leaves.where("suffix <> ''"), budget, large, space).select("group", "lang", "suffix", "n").groupBy("group").applyInArrow(lambda t: _subtrees(t.select(["lang", "suffix", "n"])), "lang string, phrase string, words int, n long")
     # A prefix that was made longer is the root of several subtrees.
     counts = nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
     return space.save(counts, "counts"), leaves.groupBy("lang").agg(F.sum("n").alias("total"))
