@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.llm.sketch import CELL_BITS, reach
 
@@ -93,3 +93,11 @@ def frequent_bits(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.
 def holds(bits: Broadcast, keys: np.ndarray) -> np.ndarray:
     """Whether each key may have reached the count that ``bits`` stands for."""
     return reach(bits.value.data, keys, rows=1)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which a large heap can put off until long after the job.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -38,11 +38,11 @@ def rows(df):
     return sorted((tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("size", [50, 21, 2])
-def test_repeated_bytes(spark, size):
+@pytest.mark.parametrize(("size", "crowd"), [(50, 200), (50, 3), (21, 200), (2, 1)])
+def test_repeated_bytes(spark, size, crowd):
     docs = list(enumerate(texts(90 if size > 2 else 12, size)))
     table = spark.createDataFrame([(t, i, [1], "x") for i, t in docs], "text string, doc_id long, stays array<int>, bucket string")
-    assert rows(remove_repeated_bytes(table.repartition(5), size)) == sorted(plain.repeated_bytes(docs, size), key=repr)
+    assert rows(remove_repeated_bytes(table.repartition(5), size, crowd)) == sorted(plain.repeated_bytes(docs, size), key=repr)
 
 
 def test_repeated_bytes_in_parts_of_a_long_text(spark, monkeypatch):
