@@ -62,40 +62,60 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[_Words, pa.Array]]:
         at = end
 
 
-def _keys(words: _Words, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word a key, and one for the pair of it and the word after it; both depend on the language."""
+def _keys(words: _Words, langs: pa.Array) -> list[np.ndarray]:
+    """For each word keys of the phrases of one, two and up to DEPTH words that start with it, by language."""
     hashes = [np.array([xxhash.xxh3_64_intdigest(w) for w in names.to_pylist()], np.uint64) for names in (words.known, langs)]
     word = hashes[0][words.codes]
-    own = mixed(word + mixed(hashes[1], 1)[words.lang])
-    return own, mixed(own + np.append(word[1:], word[:1]), 2)
+    keys = [mixed(word + mixed(hashes[1], 1)[words.lang])]
+    for k in range(1, DEPTH):
+        keys.append(mixed(mixed(keys[-1], k) + np.roll(word, -k), 2))
+    return keys
+
+
+def _follow(on: np.ndarray) -> np.ndarray:
+    """Whether a phrase and the one that starts a word later are both ``on``."""
+    return on & np.append(on[1:], False)
 
 
 def _leaves(rows: DataFrame, at_least: int) -> DataFrame:
     """``lang``, ``suffix`` and ``n``, how often each suffix of up to DEPTH words occurs.
 
-    A suffix ends before a pair of words that cannot occur ``at_least`` times, and all words that cannot are counted as one
-    empty suffix.
+    A suffix is as long as it can occur ``at_least`` times; all words that cannot are counted as one empty suffix.
     """
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words, langs in _read(batch):
-            word, pair = _keys(words, langs)
+            word, pair, *_ = _keys(words, langs)
             once, counts = np.unique(word, return_counts=True)
             yield np.concatenate([np.repeat(once, np.minimum(counts, at_least)), pair[words.joined]])
 
     often = frequent_bits(rows, keys, min(at_least, 255))
 
+    def longer_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for words, langs in _read(batch):
+            _, pair, *more = _keys(words, langs)
+            on = words.joined.copy()
+            on[on] = holds(often, pair[on])
+            for longer in more:
+                on = _follow(on)
+                yield longer[on]
+
+    often_longer = frequent_bits(rows, longer_keys, min(at_least, 255))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, langs in _read(batch):
                 known = pa.concat_arrays([words.known, pa.array([""], words.known.type)])  # the last one stands for all rare words
-                on, (word, pair) = words.joined.copy(), _keys(words, langs)
+                on, (word, pair, *more) = words.joined.copy(), _keys(words, langs)
                 on[on] = holds(often, pair[on])
+                goes = [on]
+                for longer in more:
+                    goes.append(_follow(goes[-1]))
+                    goes[-1][goes[-1]] = holds(often_longer, longer[goes[-1]])
                 n, v = len(on), len(known)
                 first = np.where(on | holds(often, word), words.codes, v - 1) + words.lang * v
-                deep = np.flatnonzero(on)
                 alone = np.bincount(first[~on], minlength=1)
-                for depth_codes, counts in ((np.flatnonzero(alone)[:, None], alone[alone > 0]), _deep(first, words.codes, on, deep, v, n)):
+                for depth_codes, counts in ((np.flatnonzero(alone)[:, None], alone[alone > 0]), _deep(first, words.codes, goes, v, n)):
                     if len(counts):
                         lang, code = np.divmod(depth_codes[:, 0], v)
                         names = [known.take(pa.array(c, mask=c < 0)) for c in (code, *depth_codes[:, 1:].T)]
@@ -105,12 +125,15 @@ def _leaves(rows: DataFrame, at_least: int) -> DataFrame:
     return rows.mapInArrow(cut, "lang string, suffix string, n long").groupBy("lang", "suffix").agg(F.sum("n").alias("n"))
 
 
-def _deep(first: np.ndarray, codes: np.ndarray, on: np.ndarray, deep: np.ndarray, v: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct suffixes of two words and more, as rows of word numbers (-1 after the end), and their counts."""
-    columns, goes, group = [first[deep]], np.ones(len(deep), bool), first[deep]
-    for k in range(1, DEPTH):
-        goes = goes & on[np.minimum(deep + k - 1, n - 1)]
-        columns.append(np.where(goes, codes[np.minimum(deep + k, n - 1)], -1))
+def _deep(first: np.ndarray, codes: np.ndarray, goes: list[np.ndarray], v: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct suffixes of two words and more, as rows of word numbers (-1 after the end), and their counts.
+
+    ``goes`` says for two, three and more words whether a suffix is that long.
+    """
+    deep = np.flatnonzero(goes[0])
+    columns, group = [first[deep]], first[deep]
+    for k, on in enumerate(goes, 1):
+        columns.append(np.where(on[deep], codes[np.minimum(deep + k, n - 1)], -1))
         group = np.unique(group, return_inverse=True)[1] * (v + 1) + columns[-1] + 1
     _, place, counts = np.unique(group, return_index=True, return_counts=True)
     return np.stack(columns, 1)[place], counts
