@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.dates import month_end, week_ending_sunday
@@ -137,3 +137,29 @@ def weekly_to_daily(
     if fill == "zero":
         revenue = F.when(F.datediff("date", "_latest") > 6, F.lit(0.0)).otherwise(revenue)
     return carried.where(F.col("_kind") == 1).select(*keys, "date", revenue.alias("revenue"))
+
+
+def reconcile_revenue(live: DataFrame, history: DataFrame, weekly: DataFrame, keys: Sequence[str] = ("stream_id",)) -> DataFrame:
+    """The daily sales, the daily history and the weekly export side by side, per key and week from Sunday to Saturday.
+
+    Each source counts the days it has a value for, so partly covered weeks can be told apart.  A NULL or NaN is no value,
+    0 is one.  ``gap`` is how far apart the largest and the smallest revenue present are; NULL if there is only one.
+    """
+
+    def known(c: str) -> Column:
+        return F.when(~F.isnan(c), F.col(c))
+
+    def placed(df: DataFrame, date: Column, name: str, value: str) -> DataFrame:
+        columns = [known(value) if c == name else F.lit(None).cast("double") for c in ("live", "history", "weekly")]
+        return df.where(known(value).isNotNull()).select(*keys, date.alias("week_start"), *(c.alias(n) for c, n in zip(columns, ("live", "history", "weekly"))))
+
+    sunday = F.date_sub("date", F.dayofweek("date") - 1)
+    rows = placed(live, sunday, "live", "revenue").unionByName(placed(history, sunday, "history", "revenue")).unionByName(placed(weekly, F.col("week_start"), "weekly", "total_revenue"))
+    weeks = rows.groupBy(*keys, "week_start").agg(
+        money_sum("live", zero_if_empty=False).alias("live_revenue"), F.count("live").alias("live_days"),
+        money_sum("history", zero_if_empty=False).alias("history_revenue"), F.count("history").alias("history_days"),
+        money_sum("weekly", zero_if_empty=False).alias("weekly_revenue"),
+    )
+    present = [F.col(c) for c in ("live_revenue", "history_revenue", "weekly_revenue")]
+    several = sum((c.isNotNull().cast("int") for c in present), F.lit(0)) > 1
+    return weeks.withColumn("gap", F.when(several, F.greatest(*present) - F.least(*present)))

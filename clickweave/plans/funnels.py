@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweave.operators import funnel as fn
 from clickweave.plans.inputs import clickstream, kept_events, store_clickstream, with_clickstream
@@ -164,3 +165,15 @@ JOIN (
 ) s USING (session_id)
 GROUP BY page_title
 """)
+
+
+def region_visitor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region a user can choose, with its number of visitors who viewed a page."""
+    viewed = F.when(F.col("event_name") == "page_view", F.col("user_pseudo_id"))
+    return kept_events(spark, folder).where("region <> ''").groupBy("region").agg(F.count_distinct(viewed).alias("visitors"))
+
+
+REGION_VISITOR_COUNTS_SQL = with_clickstream("""
+SELECT region, count(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'page_view') AS visitors
+FROM clickstream WHERE region <> '' GROUP BY region
+""")

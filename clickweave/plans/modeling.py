@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import features as ft
+from clickweave.operators import intent
 from clickweave.plans.inputs import clickstream, with_clickstream
 from clickweave.sources.store import Workspace
 
@@ -72,6 +73,18 @@ def feature_importances(spark: SparkSession, folder: str, max_depth: int = 30) -
     return ft.feature_importances(spark, model, FEATURES)
 
 
+def purchase_intent(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each test session is to buy, judged by its events before the first purchase; saves the model."""
+    ws, names = Workspace(spark, "purchase_intent"), intent.evidence_names()
+    sessions = ws.save(intent.session_evidence(clickstream(spark, folder)), "evidence").withColumn("test", ft.is_test_session())
+    train = sessions.where(~F.col("test"))
+    model = intent.fit_intent_model(train, names)
+    if model is not None:
+        model.write().overwrite().save(ws.table_path("intent_model"))
+    share = train.agg(F.avg(F.col("bought").cast("double"))).first()[0] if model is None else None
+    return intent.score_intent(model, sessions.where("test"), names, share or 0.0)
+
+
 def _features_sql(codes: list[int]) -> str:
     code = "list_position(['page_view', 'view_item', 'add_to_cart', 'view_search_results', 'remove_from_cart', 'purchase'], {c}) - 1"
     states = ", ".join(f"count(*) FILTER (WHERE code = {i})::BIGINT AS s{i}" for i in codes)

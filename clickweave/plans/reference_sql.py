@@ -5,9 +5,17 @@ revenue_by_date, weekly_revenue).  The constants live beside the jobs
 they describe; this module only gathers them for the tests.
 """
 
-from clickweave.plans import clickstream_jobs, forecasting, funnels, graphs, inputs, modeling, revenue, sessions
+from clickweave.plans import clickstream_jobs, customers, forecasting, funnels, graphs, inputs, modeling, revenue, sessions
 
 STATEMENTS: dict[str, str] = {
+    "order_ledger": customers.ORDER_LEDGER_SQL,
+    "customer_scores": customers.CUSTOMER_SCORES_SQL,
+    "visitor_retention": customers.VISITOR_RETENTION_SQL,
+    "checkout_step_timing": customers.CHECKOUT_STEP_TIMING_SQL,
+    "revenue_drivers": customers.REVENUE_DRIVERS_SQL,
+    "items_added_together": customers.ITEMS_ADDED_TOGETHER_SQL,
+    "region_visitor_counts": funnels.REGION_VISITOR_COUNTS_SQL,
+    "revenue_reconciliation": revenue.REVENUE_RECONCILIATION_SQL,
     "clickstream_build": inputs.CLICKSTREAM_SQL,
     "clickstream_refresh": inputs.CLICKSTREAM_SQL,
     "clickstream_export": inputs.CLICKSTREAM_SQL,

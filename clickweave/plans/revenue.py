@@ -167,3 +167,24 @@ HISTORY_TOTALS_SQL = f"""
 SELECT stream_id, {_MONEY.format(c='y')} AS total_revenue, count(DISTINCT ds)::BIGINT AS days
 FROM ({REVENUE_BACKFILL_SQL}) GROUP BY ALL
 """
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, daily history and weekly export side by side per site and week, to see where they disagree."""
+    live = rv.daily_revenue(kept_events(spark, folder))
+    return ts.reconcile_revenue(live, daily_history_load(spark, folder), weekly_history_load(spark, folder))
+
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT stream_id, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start, sum(CAST(revenue AS DECIMAL(18,2))) AS v, count(*) AS d
+           FROM ({DAILY_REVENUE_SQL}) WHERE NOT isnan(revenue) GROUP BY ALL),
+h AS (SELECT stream_id, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start, sum(CAST(revenue AS DECIMAL(18,2))) AS v, count(*) AS d
+      FROM ({DAILY_HISTORY_LOAD_SQL}) WHERE NOT isnan(revenue) GROUP BY ALL),
+w AS (SELECT stream_id, week_start, CAST(total_revenue AS DECIMAL(18,2)) AS v FROM ({WEEKLY_HISTORY_LOAD_SQL}) WHERE NOT isnan(total_revenue)),
+k AS (SELECT stream_id, week_start FROM l UNION SELECT stream_id, week_start FROM h UNION SELECT stream_id, week_start FROM w)
+SELECT k.stream_id, k.week_start, l.v::DOUBLE AS live_revenue, coalesce(l.d, 0) AS live_days, h.v::DOUBLE AS history_revenue,
+       coalesce(h.d, 0) AS history_days, w.v::DOUBLE AS weekly_revenue,
+       CASE WHEN (l.v IS NOT NULL)::INT + (h.v IS NOT NULL)::INT + (w.v IS NOT NULL)::INT > 1
+            THEN greatest(l.v::DOUBLE, h.v::DOUBLE, w.v::DOUBLE) - least(l.v::DOUBLE, h.v::DOUBLE, w.v::DOUBLE) END AS gap
+FROM k LEFT JOIN l USING (stream_id, week_start) LEFT JOIN h USING (stream_id, week_start) LEFT JOIN w USING (stream_id, week_start)
+"""
