@@ -20,12 +20,11 @@ Rules:
   and date as the last tie-breakers; the last row gets ``end_session``.
   Rows without a session get NULL and are never linked to other rows.
 
-Skew: the successor is a per-session window.  A visitor holding a large
-share of all rows would put all of it into one task, so visitors found
-hot in a sample get their rows cut into time chunks, each chunk is its own
-window partition, and the last row of a chunk takes the first event of
-the next chunk of its session.  Rows without a session are spread over
-many partitions, since they are never linked.
+Skew: the successor is a per-session window.  A session holding a large
+share of all rows would put all of it into one task, so sessions are cut
+into fixed time slices that are window partitions of their own, stitched
+at their edges.  Rows without a session are spread over many partitions,
+since they are never linked.
 """
 
 from __future__ import annotations
@@ -94,132 +93,23 @@ def successor_order(states: Sequence[str] = STATES) -> list[Column]:
     ]
 
 
-def _order_struct(states: Sequence[str]) -> Column:
-    """The successor order as one comparable struct (NULLs sort first in structs)."""
-    return F.struct(
-        F.col("event_timestamp").alias("t"),
-        state_code("event_name", states).alias("c"),
-        F.col("page_title").alias("p"),
-        F.col("region").alias("r"),
-        F.col("num_items").alias("q"),
-        F.col("revenue").alias("v"),
-        F.col("logged_in").alias("l"),
-        F.col("stream_id").alias("s"),
-        F.col("date").alias("d"),
-    )
-
-
-def hot_visitors(df: DataFrame, hot_rows: int, sample_fraction: float, seed: int = 17) -> DataFrame:
-    """Visitors estimated to hold at least ``hot_rows`` rows, from a row sample.
-
-    Returns ``(user_pseudo_id, est_rows)``.  At most ``rows / hot_rows``
-    visitors can qualify, which bounds the table.  A missed visitor is
-    only a missed optimisation: its rows take the ordinary path.
-    """
-    sample = df.select("user_pseudo_id")
-    if sample_fraction < 1.0:
-        sample = sample.sample(fraction=sample_fraction, seed=seed)
-    return (
-        sample.groupBy("user_pseudo_id")
-        .count()
-        .where(F.col("count") >= F.lit(max(1.0, hot_rows * sample_fraction)))
-        .select("user_pseudo_id", (F.col("count") / F.lit(sample_fraction)).alias("est_rows"))
-    )
-
-
-def with_next_event(
-    df: DataFrame,
-    states: Sequence[str] = STATES,
-    default: str = END_SESSION,
-    hot_rows: int = 2_000_000,
-    sample_fraction: float = 0.001,
-    max_chunks: int = 1024,
-    max_hot_visitors: int = 100_000,
-) -> DataFrame:
+def with_next_event(df: DataFrame, states: Sequence[str] = STATES, default: str = END_SESSION, slice_minutes: float = 60) -> DataFrame:
     """Add ``event_next``: the next kept event of the same session.
 
-    ``hot_rows`` is the number of rows one window task should hold at most;
-    visitors above it are split into time chunks (see the module notes).
-    ``hot_rows=0`` turns the split off.
+    Sessions are cut into slices of ``slice_minutes``, so a session with a large share of all rows is spread over many
+    tasks.  Only the last row of a slice looks further: it takes the first event of the session's next slice.
     """
-    order = successor_order(states)
-    spread = F.pmod(
-        F.xxhash64("event_timestamp", "user_pseudo_id", "event_name", "page_title"), F.lit(NULL_SESSION_SPREAD)
-    ).cast("int")
-
-    hot = None
-    if hot_rows and hot_rows > 0:
-        hot = hot_visitors(df, hot_rows, sample_fraction).cache()
-        n_hot = hot.count()
-        if n_hot == 0:
-            hot.unpersist()
-            hot = None
-
-    if hot is None:
-        split = F.when(F.col("session_id").isNull(), spread).otherwise(F.lit(0))
-        w = Window.partitionBy("session_id", "_split").orderBy(*order)
-        nxt = F.lead("event_name", 1).over(w)
-        return (
-            df.withColumn("_split", split)
-            .withColumn(
-                "event_next",
-                F.when(F.col("session_id").isNotNull(), F.coalesce(nxt, F.lit(default))),
-            )
-            .drop("_split")
-        )
-
-    # Time chunks of hot visitors: chunk boundaries are quantiles of their
-    # timestamps, so every chunk holds about rows / chunks rows.
-    chunks = int(min(max_chunks, max(2, hot.agg(F.max("est_rows")).first()[0] // hot_rows + 1)))
-    grid = [i / chunks for i in range(1, chunks)]
-    hot_side = hot.select("user_pseudo_id")
-    if n_hot <= max_hot_visitors:
-        hot_side = F.broadcast(hot_side)
-    bounds = (
-        df.join(hot_side, "user_pseudo_id", "left_semi")
-        .groupBy("user_pseudo_id")
-        .agg(F.percentile_approx("event_timestamp", grid, 10_000).alias("_bounds"))
-    )
-    if n_hot <= max_hot_visitors:
-        bounds = F.broadcast(bounds)
-    chunk = F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("event_timestamp")))
-    rows = (
-        df.join(bounds, "user_pseudo_id", "left")
-        .withColumn(
-            "_split",
-            F.when(F.col("session_id").isNull(), spread)
-            .when(F.col("_bounds").isNotNull(), chunk)
-            .otherwise(F.lit(0)),
-        )
-        .withColumn("_hot", F.col("_bounds").isNotNull())
-        .drop("_bounds")
-    )
-    w = Window.partitionBy("session_id", "_split").orderBy(*order)
-    rows = rows.withColumn("_lead", F.lead("event_name", 1).over(w))
-
-    # First event of every chunk of a hot session, then the first event of
-    # the chunk that follows each chunk.
-    heads = (
-        rows.where(F.col("_hot") & F.col("session_id").isNotNull())
-        .groupBy("session_id", "_split")
-        .agg(F.min(F.struct(_order_struct(states).alias("o"), F.col("event_name").alias("e"))).alias("_head"))
-        .withColumn(
-            "_next_head",
-            F.lead(F.col("_head.e"), 1).over(Window.partitionBy("session_id").orderBy("_split")),
-        )
-        .select("session_id", "_split", "_next_head")
-    )
-    return (
-        rows.join(heads, ["session_id", "_split"], "left")
-        .withColumn(
-            "event_next",
-            F.when(
-                F.col("session_id").isNotNull(),
-                F.coalesce(F.col("_lead"), F.col("_next_head"), F.lit(default)),
-            ),
-        )
-        .drop("_split", "_hot", "_lead", "_next_head")
-    )
+    spread = F.pmod(F.xxhash64("event_timestamp", "user_pseudo_id", "event_name", "page_title"), F.lit(NULL_SESSION_SPREAD))
+    place = F.when(F.col("session_id").isNull(), spread).otherwise(F.floor(F.col("event_timestamp") / F.lit(int(slice_minutes * 60_000_000))))
+    inside = Window.partitionBy("session_id", "_slice").orderBy(*successor_order(states))
+    keyed = F.col("session_id").isNotNull()
+    rows = df.withColumn("_slice", place).withColumns({"event_next": F.when(keyed, F.lead("event_name").over(inside)), "_head": F.when(keyed, F.first("event_name").over(inside))})
+
+    # Both filters need the window's result, so Spark shuffles the rows once for both.
+    ends = F.col("_head").isNotNull() & F.col("event_next").isNull()
+    linked, last = rows.where(~ends), rows.where(ends)
+    following = F.lead("_head").over(Window.partitionBy("session_id").orderBy("_slice"))
+    return linked.unionByName(last.withColumn("event_next", F.coalesce(following, F.lit(default)))).drop("_slice", "_head")
 
 
 def with_transition(df: DataFrame) -> DataFrame:
@@ -231,12 +121,11 @@ def build_clickstream(
     raw: DataFrame,
     states: Sequence[str] = STATES,
     tz: str = DEFAULT_TZ,
-    hot_rows: int = 2_000_000,
-    sample_fraction: float = 0.001,
+    slice_minutes: float = 60,
 ) -> DataFrame:
     """The whole extract: filter, flatten, successor and transition label."""
     flat = flatten_events(filter_events(raw, states), tz)
-    nexted = with_next_event(flat, states, hot_rows=hot_rows, sample_fraction=sample_fraction)
+    nexted = with_next_event(flat, states, slice_minutes=slice_minutes)
     return with_transition(nexted).select(*CLICKSTREAM_COLUMNS)
 
 

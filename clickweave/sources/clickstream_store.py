@@ -42,13 +42,11 @@ def _among(column: str, values: list[datetime.date | None]) -> Column:
 
 
 class ClickstreamStore:
-    def __init__(self, spark: SparkSession, path: str, hot_rows: int = 2_000_000, sample_fraction: float = 0.001):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.staging = f"{self.path}/staging"
         self.table = f"{self.path}/clickstream"
-        self.hot_rows = hot_rows
-        self.sample_fraction = sample_fraction
 
     def add_batch(self, raw_batch: DataFrame, batch_id: str) -> list[datetime.date | None]:
         """Stage one batch of raw export rows and rebuild the dates it touches.
@@ -85,7 +83,7 @@ class ClickstreamStore:
         days = [r["session_date"] for r in staged.where(here).select("session_date").distinct().collect()]
         context = staged.where(F.when(F.col("session_date").isNull(), here).otherwise(_among("session_date", days)))
         nexted = with_transition(
-            with_next_event(context.drop("batch", "session_date"), hot_rows=self.hot_rows, sample_fraction=self.sample_fraction)
+            with_next_event(context.drop("batch", "session_date"))
         )
         (
             rebalanced(nexted.where(here).select(*CLICKSTREAM_COLUMNS), ["date"]).write.mode("overwrite")

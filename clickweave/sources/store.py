@@ -78,33 +78,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` that have a ``column=<value>`` folder directly under ``path``.
-
-    Read from the folder listing of the Hadoop file system, without
-    opening any data file.
-    """
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{column}="
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]
-
-
-def local_path(path: str) -> str | None:
-    """Filesystem path of a ``file:`` or plain path; None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def exists(path: str) -> bool:
-    local = local_path(path)
-    return os.path.exists(local) if local is not None else False

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -55,10 +56,10 @@ def test_funnel_equals_chained_intersection(spark, items):
 
 @SETTINGS
 @given(rows_strategy)
-def test_successors_match_brute_force_and_hot_split(spark, items):
+def test_successors_match_brute_force_in_slices_of_any_length(spark, items):
     raw = _raw(spark, items)
-    plain = build_clickstream(raw, hot_rows=0)
-    split = build_clickstream(raw, hot_rows=2, sample_fraction=1.0)
+    plain = build_clickstream(raw, slice_minutes=10**6)
+    split = build_clickstream(raw, slice_minutes=1 / 60)
     key = lambda r: tuple("" if v is None else str(v) for v in r)
     assert sorted(plain.collect(), key=key) == sorted(split.collect(), key=key)
     rows = plain.collect()
@@ -92,57 +93,15 @@ def test_resampling_keeps_the_total(spark, values):
         assert got == total
 
 
-class _State:
-    """Stand-in for the group state handed to a streaming state function."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.lists(st.integers(0, 15), max_size=4), max_size=3), min_size=1, max_size=4))
-def test_funnel_level_changes_add_up_to_prefix_counts(visitors):
-    """Per-epoch level changes of every visitor sum to the prefix counts of all its steps so far."""
-    import pandas as pd
-
-    from clickweave.streaming.aggregates import _prefix_level, _visitor_levels
-
-    steps = 4
-    update = _visitor_levels(steps)
-    seen = 0
-    counts = [0] * steps
-    for v, epochs in enumerate(visitors):
-        state = _State()
-        union = 0
-        for masks in epochs:
-            chunks = [pd.DataFrame({"_mask": masks[:1]}), pd.DataFrame({"_mask": masks[1:]})]
-            for out in update(("Ohio", f"v{v}"), iter(chunks), state):
-                (old, new) = out.loc[0, ["old_level", "new_level"]]
-                seen += int(old < 0)
-                for i in range(steps):
-                    counts[i] += int(old <= i < new)
-            for m in masks:
-                union |= m
-        if epochs:
-            brute = [all(union >> j & 1 for j in range(i + 1)) for i in range(steps)]
-            assert _prefix_level(union, steps) == sum(brute)
-    expected_seen = sum(1 for epochs in visitors if epochs)
-    expected = [
-        sum(1 for epochs in visitors if epochs and all(
-            any(m >> j & 1 for masks in epochs for m in masks) for j in range(i + 1)
-        ))
-        for i in range(steps)
-    ]
-    assert seen == expected_seen
-    assert counts == expected
+def test_region_funnel_from_the_steps_of_several_epochs(spark, tmp_path):
+    """Steps that visitors take in different epochs, in any order and repeatedly, count as one set per visitor."""
+    from clickweave.streaming.aggregates import read_region_funnel
+
+    r = random.Random(6)
+    rows = [(r.choice(["Ohio", "Utah"]), f"v{r.randrange(30)}", r.randrange(16), epoch) for epoch in range(4) for _ in range(25)]
+    spark.createDataFrame(rows, "region string, user_pseudo_id string, mask int, epoch long").write.partitionBy("epoch").parquet(str(tmp_path / "visitors"))
+    steps = {}
+    for region, visitor, mask, _ in rows:
+        steps[region, visitor] = steps.get((region, visitor), 0) | mask
+    want = {(region, i): sum(m & (2 << i) - 1 == (2 << i) - 1 for (g, _), m in steps.items() if g == region) for region in ("Ohio", "Utah") for i in range(4)}
+    assert {(x["region"], x["step"]): x["count"] for x in read_region_funnel(spark, str(tmp_path)).collect()} == want
