@@ -31,7 +31,7 @@ _AHEAD = 3
 class PrefixEncoder:
     """Encode and decode by the ranks of a byte-level BPE vocabulary (token bytes to id)."""
 
-    def __init__(self, ranks: dict[bytes, int], pair_limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pair_limit: int = 150_000):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         #: By the last three bytes (fewer for shorter tokens): how long the tokens are that end so, longest first.
@@ -166,6 +166,20 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(t): int(i) for t, i in (line.split() for line in data.splitlines() if line)}
 
 
+@lru_cache(maxsize=2)
+def _tokens(data: bytes) -> list[bytes]:
+    """The bytes of each id."""
+    ranks = read_ranks(data)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tokens
+
+
+def _decoded(tokens: list[bytes], ids: bytes | None) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids or b"").cast("I")))
+
+
 @lru_cache(maxsize=2)
 def _encoder(data: bytes) -> tuple[PrefixEncoder, ChunkIds]:
     """One encoder for all tasks of a Python worker."""
@@ -178,6 +192,10 @@ def _encoder(data: bytes) -> tuple[PrefixEncoder, ChunkIds]:
     return encoder, ChunkIds(ids)
 
 
+#: Rows that are Python objects at a time.
+_ROWS = 256
+
+
 def bpe_encode(spark: SparkSession, text: Column, ranks_file: str) -> Column:
     """Ids of each text as little-endian unsigned 32-bit integers in a binary value; empty for NULL and ''.
 
@@ -190,7 +208,8 @@ def bpe_encode(spark: SparkSession, text: Column, ranks_file: str) -> Column:
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _encoder(ranks.value)[1]
         for batch in texts:
-            yield pa.array([ids.text(t.as_py()) for t in batch], pa.binary())
+            parts = [pa.array([ids.text(t.as_py()) for t in batch[at : at + _ROWS]], pa.binary()) for at in range(0, len(batch), _ROWS)]
+            yield pa.concat_arrays(parts or [pa.array([], pa.binary())])
 
     return encode(text)
 
@@ -202,9 +221,27 @@ def bpe_decode(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks.value)[0]
+        tokens = _tokens(ranks.value)
         for batch in column:
-            texts = (i.as_py() or b"" for i in batch)
-            yield pa.array([encoder.decode(struct.unpack(f"<{len(i) // 4}I", i)) for i in texts], pa.binary())
+            yield pa.array([_decoded(tokens, i.as_py()) for i in batch], pa.binary())
 
     return decode(ids)
+
+
+def bpe_round_trip(spark: SparkSession, text: Column, ranks_file: str) -> Column:
+    """``ids`` as ``bpe_encode`` returns them and ``decoded``, the bytes that they stand for, in one Python step."""
+    with open(ranks_file, "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, tokens = _encoder(ranks.value)[1], _tokens(ranks.value)
+        for batch in texts:
+            columns = [], []
+            for at in range(0, max(len(batch), 1), _ROWS):
+                ids = [encode.text(t.as_py()) for t in batch[at : at + _ROWS]]
+                columns[0].append(pa.array(ids, pa.binary()))
+                columns[1].append(pa.array([_decoded(tokens, i) for i in ids], pa.binary()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(c) for c in columns], ["ids", "decoded"])
+
+    return both(text)

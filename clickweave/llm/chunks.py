@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-import struct
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -24,6 +24,10 @@ _SPACE_AFTER_WHITE = re.compile(f"[{WHITE}] ")
 _CHUNKS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
+#: Marks that are never split from what is before them but by the pattern itself.
+_MARKS = frozenset(".,;:!?")
+
+
 class ChunkIds(dict):
     """Ids of each chunk, as little-endian 32-bit integers in bytes.  Keys are chunks without one leading space.
 
@@ -34,9 +38,18 @@ class ChunkIds(dict):
     def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000, longest: int = 64):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
+        self.marks = {m: encode(m) for m in [*_MARKS, "\n"]}
+        #: Ids of words that follow a line break.
+        self.bare = lru_cache(maxsize=limit // 8)(encode)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.encode(" " + chunk)
+        # Most new chunks are a known word with a mark after it, or two words with a line break between them.
+        if chunk[-1:] in _MARKS and chunk[:-1].isalpha() and chunk.isascii():
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
+        elif (line := chunk.find("\n")) > 0 and chunk[line + 1 :].isalpha() and chunk.isascii() and chunk[line - 1] > " ":
+            ids = self[chunk[:line]] + self.marks["\n"] + self.bare(chunk[line + 1 :])
+        else:
+            ids = self.encode(" " + chunk)
         if len(chunk) <= self.longest:
             if len(self) >= self.limit:
                 self.clear()
@@ -76,8 +89,10 @@ def library_ids(tokenizer_json: str) -> ChunkIds:
     tokenize, letters = Tokenizer.from_str(tokenizer_json).model.tokenize, _byte_letters()
 
     def encode(chunk: str) -> bytes:
+        if chunk.isascii() and (chunk[1:] if chunk[:1] == " " else chunk).isalpha():  # one piece, and its bytes are letters
+            return array("I", [t.id for t in tokenize(chunk.replace(" ", letters[32], 1))]).tobytes()
         pieces = (p.encode().decode("latin-1").translate(letters) for p in _PIECES.findall(chunk))
         ids = [t.id for p in pieces for t in tokenize(p)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return array("I", ids).tobytes()
 
     return ChunkIds(encode)

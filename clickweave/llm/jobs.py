@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.llm import bpe
 from clickweave.llm.benchmark_leaks import find_leaks
-from clickweave.llm.bpe import bpe_decode, bpe_encode
 from clickweave.llm.byte_repeats import remove_repeated_bytes
 from clickweave.llm.licenses import scan_licenses
 from clickweave.llm.near_copies import near_copy_groups
@@ -45,8 +45,7 @@ def _sha256(value: str | Column) -> Column:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode its ids, and return digests of both."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    ids = _table(spark, folder).select("doc_id", bpe_encode(spark, F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe_decode(spark, F.col("ids"), ranks).alias("decoded"))
+    both = _table(spark, folder).select("doc_id", bpe.bpe_round_trip(spark, F.col("text"), ranks).alias("both")).select("doc_id", "both.*")
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return both.select("doc_id", n_tokens, _sha256("ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
 

@@ -20,14 +20,14 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 #: Possessive forms of the formats, which find the same matches in time linear in the text.
 FORMATS = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+(?<=[0-9][\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: What may be personal: groups of digits, and words that stand around an "at" and a "dot".
 PROPOSALS = {
     "number": r"[+(]?[0-9]++(?:[\x20().-]{1,2}[0-9]++)++|[0-9]{7,}+",
-    "address": r"[A-Za-z0-9_-]++(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20)[A-Za-z0-9-]++(?:\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z]++",
+    "address": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20)[A-Za-z0-9-]++(?:\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z]++",
 }
 CUES = {"call": r"(?i)(phone|tel|call|mobile|fax)\W*$", "secret": r"(?i)(ssn|passport|security|account|iban)\W*$", "mail": r"(?i)(mail|write|contact)\W*$", "plain": r"(?i)(version|order|page|total|price|date|no|in)\W*$"}
 FEATURES = ["digits", "length", "groups", "dots", "dashes", "brackets", "plus", "at", *CUES]
