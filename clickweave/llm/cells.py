@@ -43,13 +43,13 @@ def _pack(keys: list[np.ndarray]) -> pa.RecordBatch:
     bucket = (cells >> np.uint64(_LOW)).astype(np.int32)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = [*first[1:].tolist(), len(bucket)]
-    low, many = cells.astype("<u2"), np.minimum(counts, 255).astype(np.uint8)
+    low, many = cells.astype("<u2"), np.minimum(counts, 65535).astype("<u2")
     parts = list(zip(first.tolist(), ends, strict=True))
     return pa.RecordBatch.from_arrays([pa.array(bucket[first]), pa.array([low[a:b].tobytes() for a, b in parts], pa.binary()), pa.array([many[a:b].tobytes() for a, b in parts], pa.binary())], ["bucket", "cells", "counts"])
 
 
 def frequent_bits(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], at_least: int) -> Broadcast:
-    """Bits for ``holds`` of the cells that ``at_least`` (255 at most) of the keys fall in.
+    """Bits for ``holds`` of the cells that ``at_least`` (65,535 at most) of the keys fall in.
 
     ``keys`` gives well mixed unsigned 64-bit keys for each Arrow batch of ``rows``, in arrays of any length.
     """
@@ -79,7 +79,7 @@ def frequent_bits(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.
                         yield row()
                     bucket = b.as_py()
                     sums[:] = 0
-                sums[np.frombuffer(cells.as_buffer(), "<u2")] += np.frombuffer(counts.as_buffer(), np.uint8)
+                sums[np.frombuffer(cells.as_buffer(), "<u2")] += np.frombuffer(counts.as_buffer(), "<u2")
         if bucket is not None:
             yield row()
 

@@ -89,7 +89,7 @@ def _leaves(rows: DataFrame, at_least: int) -> DataFrame:
             once, counts = np.unique(word, return_counts=True)
             yield np.concatenate([np.repeat(once, np.minimum(counts, at_least)), pair[words.joined]])
 
-    often = frequent_bits(rows, keys, min(at_least, 255))
+    often = frequent_bits(rows, keys, min(at_least, 65_535))
 
     def longer_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words, langs in _read(batch):
@@ -100,7 +100,7 @@ def _leaves(rows: DataFrame, at_least: int) -> DataFrame:
                 on = _follow(on)
                 yield longer[on]
 
-    often_longer = frequent_bits(rows, longer_keys, min(at_least, 255))
+    often_longer = frequent_bits(rows, longer_keys, min(at_least, 65_535))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
