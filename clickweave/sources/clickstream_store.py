@@ -7,6 +7,9 @@ Layout under ``path``:
   rewrites exactly its own ``batch`` partitions, so applying a batch twice,
   or again after a stop midway, leaves staging unchanged.
 * ``clickstream/date=<d>/`` the clickstream, partitioned by event date.
+* ``sessions/session_date=<s>/`` if asked for, the summary of each session.
+* ``erasure-requests/`` the visitors who asked to be erased.  They are
+  deleted from all tables, and every later load leaves their rows out.
 
 A late row changes the successor of earlier rows of its session, and these
 can lie on any event date.  All rows of a session share its local date, so
@@ -25,14 +28,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickweave.operators.clickstream import filter_events, flatten_events, with_next_event, with_transition
+from clickweave.operators.sessions import session_summary
+from clickweave.sources.erasure import erase_visitors
 from clickweave.sources.schemas import CLICKSTREAM, CLICKSTREAM_COLUMNS
-from clickweave.sources.store import rebalanced
+from clickweave.sources.store import path_exists, rebalanced
 
 # Staged rows: the clickstream without successor and label, plus the session's date and the batch name.
 _STAGED = T.StructType(
     [f for f in CLICKSTREAM.fields if f.name not in ("event_next", "transition")]
     + [T.StructField("session_date", T.DateType()), T.StructField("batch", T.StringType())]
 )
+_SESSIONS = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("clicks", T.LongType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("duration", T.DoubleType()),
+    T.StructField("items", T.LongType()),
+    T.StructField("session_date", T.DateType()),
+])
+
+
+def _session_date() -> Column:
+    return F.to_date(F.substring("session_id", 1, 10))
 
 
 def _among(column: str, values: list[datetime.date | None]) -> Column:
@@ -42,11 +60,14 @@ def _among(column: str, values: list[datetime.date | None]) -> Column:
 
 
 class ClickstreamStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, with_sessions: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.staging = f"{self.path}/staging"
         self.table = f"{self.path}/clickstream"
+        self.sessions = f"{self.path}/sessions"
+        self.requests = f"{self.path}/erasure-requests"
+        self.with_sessions = with_sessions
 
     def add_batch(self, raw_batch: DataFrame, batch_id: str) -> list[datetime.date | None]:
         """Stage one batch of raw export rows and rebuild the dates it touches.
@@ -54,9 +75,8 @@ class ClickstreamStore:
         Returns the rebuilt dates.  ``batch_id`` names the batch; reusing it
         replaces that batch's staged rows instead of adding them again.
         """
-        session_date = F.to_date(F.substring("session_id", 1, 10))
-        flat = flatten_events(filter_events(raw_batch)).withColumns({"session_date": session_date, "batch": F.lit(batch_id)})
-        flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
+        flat = flatten_events(filter_events(raw_batch)).withColumns({"session_date": _session_date(), "batch": F.lit(batch_id)})
+        flat = self._without_erased(flat).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if flat.isEmpty():
                 return []
@@ -67,7 +87,7 @@ class ClickstreamStore:
                 .partitionBy(*keys)
                 .parquet(self.staging)
             )
-            staged = self.spark.read.schema(_STAGED).parquet(self.staging)
+            staged = self._without_erased(self.spark.read.schema(_STAGED).parquet(self.staging).where("event_name is not null"))
             # Each of these lists has one entry per day at most.
             days = flat.groupBy().agg(F.collect_set("session_date").alias("days")).first()["days"]
             sessions = staged.where(F.col("session_date").isin(*days)).join(flat.select("session_id").distinct(), "session_id", "left_semi")
@@ -75,8 +95,49 @@ class ClickstreamStore:
         finally:
             flat.unpersist()
         self._rebuild(staged, dates)
+        if self.with_sessions and days:
+            self._summarise(staged.where(F.col("session_date").isin(*days)))
         return dates
 
+    def _summarise(self, rows: DataFrame) -> None:
+        """Write the sessions of whole session dates anew."""
+        sessions = session_summary(rows).withColumn("session_date", _session_date())
+        (
+            rebalanced(sessions, ["session_date"]).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("session_date")
+            .parquet(self.sessions)
+        )
+
+    def _erased(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.requests):
+            return None
+        return self.spark.read.schema("user_pseudo_id string").parquet(self.requests).distinct()
+
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        erased = self._erased()
+        return rows if erased is None else rows.join(erased, "user_pseudo_id", "left_anti").select(*rows.columns)
+
+    def erase(self, requests: DataFrame) -> None:
+        """Delete the visitors in ``requests.user_pseudo_id`` from every table and keep them out of later loads.
+
+        The requests are stored first.  After a stop midway, calling it again, also without new requests, completes them.
+        Visitors of whom nothing is stored are kept out too.
+        """
+        new = requests.select("user_pseudo_id").where("user_pseudo_id is not null").distinct()
+        self._without_erased(new).write.mode("append").parquet(self.requests)
+        erased = self._erased()
+        visitor = F.col("user_pseudo_id")
+        # A session's id is its date, the visitor, a space and a number.
+        of_session = F.regexp_extract("session_id", r"(?s)^.{10}(.*) -?[0-9]+$", 1)
+        for path, schema, keys, who in (
+            (self.staging, _STAGED, ["session_date", "date", "batch"], visitor),
+            (self.table, CLICKSTREAM, ["date"], visitor),
+            (self.sessions, _SESSIONS, ["session_date"], of_session),
+        ):
+            if path_exists(self.spark, path):
+                erase_visitors(self.spark, path, schema, keys, who, erased)
+
     def _rebuild(self, staged: DataFrame, dates: list[datetime.date | None]) -> None:
         """Write the event dates ``dates`` anew, from whole sessions."""
         here = _among("date", dates)
@@ -94,4 +155,8 @@ class ClickstreamStore:
 
     def read(self) -> DataFrame:
         """The stored clickstream with its declared schema."""
-        return self.spark.read.schema(CLICKSTREAM).parquet(self.table).select(*CLICKSTREAM_COLUMNS)
+        return self.spark.read.schema(CLICKSTREAM).parquet(self.table).where("event_name is not null").select(*CLICKSTREAM_COLUMNS)
+
+    def read_sessions(self) -> DataFrame:
+        """The stored session summaries."""
+        return self.spark.read.schema(_SESSIONS).parquet(self.sessions).where("session_id is not null").drop("session_date")
