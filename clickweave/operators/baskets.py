@@ -11,11 +11,25 @@ from clickweave.sources.store import Workspace
 BLOCK = 500
 
 
+def pair_counts(baskets: DataFrame, basket: list[str], block: int = BLOCK) -> DataFrame:
+    """``a``, ``b`` and ``both``: how many baskets hold each pair of items ``a < b``.
+
+    ``baskets`` has one row per item number (``item``) of a basket, which the columns ``basket`` name.  Baskets of more
+    than ``block`` items are paired block by block in several tasks, and pairs are summed before they are shuffled.
+    """
+    sizes = baskets.groupBy(*basket).agg(F.ceil(F.count("*") / block).alias("blocks"))
+    numbered = baskets.join(sizes, basket).select(*basket, "item", "blocks", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("own"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = numbered.select(*basket, F.col("item").alias("a"), F.col("own").alias("row"), others.alias("column"))
+    right = numbered.select(*basket, F.col("item").alias("b"), F.col("own").alias("column"), others.alias("row"))
+    return left.join(right, [*basket, "row", "column"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("both"))
+
+
 def items_added_together(clicks: DataFrame, space: Workspace, block: int = BLOCK) -> DataFrame:
     """For each pair of titles with a basket in common: how many have both, how many each, and the lift over chance.
 
     A basket holds the titles that a session added, each once.  Titles are compared exactly.  Each gets a number in title
-    order first, so long titles are not sent along for every pair, and pairs are summed before they are shuffled.
+    order first, so long titles are not sent along for every pair.
     """
     added = clicks.where((F.col("event_name") == "add_to_cart") & F.col("session_id").isNotNull() & F.col("page_title").isNotNull())
     baskets = space.save(added.select("session_id", "page_title").distinct(), "baskets")
@@ -23,13 +37,8 @@ def items_added_together(clicks: DataFrame, space: Workspace, block: int = BLOCK
     titles = baskets.groupBy("page_title").agg(F.count("*").alias("sessions")).orderBy("page_title").withColumn("item", F.monotonically_increasing_id())
     titles = space.save(titles, "titles")
 
-    sizes = baskets.groupBy("session_id").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    numbered = baskets.join(titles.select("page_title", "item"), "page_title").join(sizes, "session_id")
-    numbered = numbered.select("session_id", "item", "blocks", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("own"))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = numbered.select("session_id", F.col("item").alias("a"), F.col("own").alias("row"), others.alias("column"))
-    right = numbered.select("session_id", F.col("item").alias("b"), F.col("own").alias("column"), others.alias("row"))
-    pairs = left.join(right, ["session_id", "row", "column"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions_both"))
+    numbered = baskets.join(titles.select("page_title", "item"), "page_title")
+    pairs = pair_counts(numbered, ["session_id"], block).withColumnRenamed("both", "sessions_both")
 
     total = baskets.agg(F.count_distinct("session_id")).first()[0]
     for side in "ab":

@@ -6,8 +6,10 @@ they describe; this module only gathers them for the tests.
 """
 
 from clickweave.plans import clickstream_jobs, customers, forecasting, funnels, graphs, inputs, modeling, revenue, sessions
+from clickweave.streaming import carts
 
 STATEMENTS: dict[str, str] = {
+    "abandoned_carts": carts.ABANDONED_CARTS_SQL,
     "order_ledger": customers.ORDER_LEDGER_SQL,
     "customer_scores": customers.CUSTOMER_SCORES_SQL,
     "visitor_retention": customers.VISITOR_RETENTION_SQL,
