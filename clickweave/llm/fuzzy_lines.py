@@ -2,8 +2,9 @@
 
 Each line gets a signature of its character shingles, and lines that agree in a band of it are candidates.  Lines that
 are linked, also through others, form a component, of which the first line in the corpus stays.  So the lines of a band
-are first compared with one of them, on their exact shingle sets, and only those that are not in one component after that
-are compared with each other; no link within a band is lost.  A bitmap of each line's shingles rules out most pairs before
+are first compared with one of them, on their exact shingle sets, then those outside the band's largest component with a few
+more, and only those that are not in one component after that are compared with each other; no link within a band is lost.
+In a large family of similar lines most are linked before that last step, which so has few pairs.  A bitmap of each line's shingles rules out most pairs before
 that, inside the join: two bitmaps never differ in more bits than the sets in shingles.
 """
 
@@ -27,6 +28,8 @@ SPACE = " \t\n\v\f\r"
 BANDS, ROWS = 8, 4
 #: 64-bit words of a line's bitmap.
 BITMAP = 16
+#: Lines of a band that the ones outside its largest component are compared with at a time, and how many times.
+CENTRES, STEPS = 32, 2
 LAST_ID = 2**63 - 1
 
 
@@ -153,14 +156,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = SIZE) -> Data
         both = pairs.distinct().join(content, "line").join(second, "other").where(_close(percent))
         return both.where(similar("content", "second")).select("line", "other")
 
+    def outside(rows: DataFrame, near: DataFrame, name: str) -> DataFrame:
+        """The lines of bands that still hold several components, with their component and whether it is the largest."""
+        rooted = rows.join(near.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+        parts = rooted.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("held"))
+        split = rooted.join(parts.where("held > 1"), "band")
+        return space.save(split.select("band", "line", "n", "bitmap", "root", (F.col("root") == F.col("largest")).alias("main")), name)
+
+    fields = ("line", "n", "bitmap", "root", "main")
     near = components(links(banded.where("line <> other").select("line", "other")), space)
+    split = outside(banded.select("band", "line").join(content.select("line", "n", "bitmap"), "line"), near, "split")
+    for step in range(STEPS):
+        order = F.xxhash64("line", F.lit(step))
+        centres = split.groupBy("band", F.pmod(order, F.lit(CENTRES))).agg(F.min(F.struct(order.alias("order"), *fields)).alias("c"))
+        centres = centres.select("band", *(F.col(f"c.{c}").alias("other" if c == "line" else f"other_{c}") for c in fields))
+        pairs = split.where("not main").join(centres, "band").where((F.col("root") != F.col("other_root")) & _close(percent))
+        near = components(near.union(links(pairs.select("line", "other"))), Workspace(docs.sparkSession, "fuzzy-lines"))
+        split = outside(split.select("band", "line", "n", "bitmap"), near, f"split-{step}")
 
     # What is left to compare: in each band, the lines outside its largest component with all those of other components.
-    rooted = banded.select("band", "line").join(near.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
-    parts = rooted.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("held"))
-    split = rooted.join(parts.where("held > 1"), "band").join(content.select("line", "n", "bitmap"), "line")
-    split = space.save(split.select("band", "line", "n", "bitmap", "root", (F.col("root") == F.col("largest")).alias("main")), "split")
-    others = split.select("band", F.col("line").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("n", "bitmap", "root", "main")))
+    others = split.select("band", *(F.col(c).alias("other" if c == "line" else f"other_{c}") for c in fields))
     across = split.where("not main").join(others, "band").where((F.col("root") != F.col("other_root")) & (F.col("other_main") | (F.col("line") < F.col("other"))) & _close(percent))
     rest = links(across.select("line", "other"))
     roots = components(near.union(rest), Workspace(docs.sparkSession, "fuzzy-lines"))
