@@ -84,7 +84,7 @@ def long_enough(line: Column, size: int = SIZE) -> Column:
 
 
 def _lines(docs: DataFrame, size: int) -> DataFrame:
-    """Place, 64-bit content hash (Spark's ``xxhash64``) and band hashes of every ``long_enough`` line."""
+    """Place and 64-bit content hash (Spark's ``xxhash64``) of every ``long_enough`` line, and band hashes of each content."""
     names = ["doc_id", "at", "line", "bands"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,12 @@ def _lines(docs: DataFrame, size: int) -> DataFrame:
                 if rows:
                     docs_, at, lines = map(list, zip(*rows, strict=True))
                     hashes = np.array([xxhash.xxh64_intdigest(x, seed=42) for x in lines], np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes), _lists(signatures(lines, size))], names)
+                    # Bands are found once for each content; at its other places they are NULL.
+                    first = np.unique(hashes, return_index=True)[1]
+                    places = np.full(len(lines), -1)
+                    places[first] = np.arange(len(first))
+                    bands = _lists(signatures([lines[i] for i in first.tolist()], size)).take(pa.array(places, mask=places < 0))
+                    yield pa.RecordBatch.from_arrays([pa.array(docs_, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes), bands], names)
 
     return docs.mapInArrow(read, "doc_id long, at int, line long, bands array<long>")
 
@@ -131,7 +136,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = SIZE) -> Data
     lines = space.save(_lines(docs, size), "lines")
 
     # Of each distinct line: where it is first, and its bands.
-    once = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"), F.first("bands").alias("bands"))
+    once = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at"), F.first("bands", ignorenulls=True).alias("bands"))
     once = space.save(once, "distinct-lines")
     banded = once.select("line", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("line").alias("other"), F.count("*").alias("held")).where("held > 1").select("band", "other")
