@@ -36,12 +36,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     text of ``items`` are read.
     """
     space = Workspace(docs.sparkSession, "benchmark-leaks")
-    windows = space.save(item_windows(items.where("item_id is not null"), size).withColumn("block", F.floor(F.monotonically_increasing_id() % 2**33 / BLOCK)), "windows")
-    blocks = [r[0] for r in windows.select("block").distinct().orderBy("block").collect()]  # one for each BLOCK windows
+    windows = space.save(item_windows(items.where("item_id is not null"), size), "windows")
+    # Dealt by hash to blocks that are nine tenths full on average, so that none exceeds BLOCK.
+    total = windows.count()
+    blocks = -(-total * 10 // (BLOCK * 9)) if total > BLOCK else min(total, 1)
+    windows = windows.withColumn("block", F.pmod(F.xxhash64("item_id", "window"), F.lit(max(blocks, 1))))
     texts = docs.select("doc_id", pieces(F.col("text")).alias("words"))
 
     found = None
-    for block in blocks:
+    for block in range(blocks):
         mine = windows.where(F.col("block") == block)
         known = mine.select(F.explode("window").alias("word")).distinct()
         counts = space.save(texts.select(F.explode("words").alias("piece")).select(lowered_word(F.col("piece")).alias("word")).join(F.broadcast(known), "word").groupBy("word").count(), f"counts-{block}")
