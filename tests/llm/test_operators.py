@@ -8,6 +8,7 @@ import numpy as np
 import plain
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from clickweave.llm.benchmark_leaks import find_leaks
 from clickweave.llm.bpe import EditableEncoding, PrefixEncoder, bpe_encode, read_ranks
@@ -48,6 +49,11 @@ def docs(spark):
     return spark.createDataFrame(rows, "text string, doc_id long, start string, keys array<int>, word string")
 
 
+@pytest.fixture(scope="module")
+def span_model(spark):
+    return fit_spans(labelled_spans(spark))
+
+
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
@@ -70,21 +76,41 @@ def test_near_copy_groups(docs):
     assert len({r[2] for r in got}) < len(got) - 10
 
 
-def test_certain_personal_data(spark, docs):
-    found = find_personal_data(docs, fit_spans(labelled_spans(spark)))
+def test_certain_personal_data(docs, span_model):
+    assert find_personal_data(docs.limit(0), span_model).count() == 0
+    found = find_personal_data(docs, span_model)
     got = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for kind in FORMATS for s in r[kind]] for r in found.collect()}
     assert got == {i: plain.personal_data(text) for i, text in DOCS}
 
 
-def test_span_model_on_held_out_rows(spark):
-    model = fit_spans(labelled_spans(spark, 3000))
-    fresh = labelled_spans(spark, 4000).where("id >= 3000")
-    scored = model.score(fresh).select("score", "label").collect()
-    right = sum((r["score"] >= model.threshold) == (r["label"] == 1) for r in scored)
-    assert right >= 0.9 * len(scored)
+def test_span_model_on_other_forms(spark, span_model):
+    # Made-up forms that the model has not learnt from.
+    personal = [(["fax: ", "mobile no. "], ["(0##) ####-###", "## ## ## ## ##"]), (["my secret: ", "API_KEY=", "the token is: "], ["~" * 48, "pk_" + "*" * 30, "*" * 14])]
+    ordinary = [(["on page ", "price ", "at no. "], ["#,###.##", "0#/1#/20##", "##.##.##"]), (["git commit ", "md5 "], ["~" * 32]), (["the key: "], ["@@@@@@@@@"])]
+    fresh = labelled_spans(spark, personal, ordinary)
+    scored = span_model.score(fresh).select("chance", "label").collect()
+    reported = [r["label"] for r in scored if r["chance"] >= span_model.least]
+    assert sum(reported) >= 0.8 * sum(r["label"] for r in scored)
+    assert sum(reported) >= 0.9 * len(reported)
     assert with_features(fresh.limit(0)).count() == 0
 
 
+def test_secrets_and_names_are_found(spark, span_model):
+    # The key, the password and the person are invented for this test.
+    key = "9f3ab07c51de4482b6a0c7719e5fd2384ab1c06e"
+    texts = [f'so it goes token = "{key}" and on', f"in commit {key} we", "password: hunter2024!", "the key: whatever", "Patient name: Anna Berger.", "no data in version 1.2.3 of 2024-11-20", None, ""]
+    found = find_personal_data(spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string"), span_model).collect()
+    assert sorted(sorted({s["found"] for s in r["more"]}) for r in found if r["more"]) == [[key], ["Anna Berger"], ["hunter2024!"]]
+    assert len(found) == len(texts)
+
+
+def test_personal_data_in_very_long_texts(spark, span_model):
+    texts = ["7" * 300_000, "a1" * 150_000, "10.20.30.40 " * 9_000 + "x@y.zz"]
+    found = find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), span_model).orderBy("doc_id")
+    got = found.select(F.size("ip"), F.size("email"), F.array_max("ip.start")).collect()
+    assert [tuple(r) for r in got] == [(0, 0, None), (0, 0, None), (9_000, 1, 12 * 8_999)]
+
+
 def test_quality_counts_and_fixed_limits(docs):
     got = score_quality(docs, []).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert rows(got) == sorted(((i, *plain.quality_counts(text)) for i, text in DOCS), key=repr)
