@@ -18,18 +18,22 @@ from clickweave.llm.bpe import bpe_encode
 from clickweave.llm.fuzzy_lines import long_enough, remove_repeated_lines
 from clickweave.llm.near_copies import near_copy_groups
 from clickweave.llm.quality import fit_rules, score_quality
+from clickweave.llm.words import spaced, word_count
 from clickweave.sources.store import Workspace
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``; a NULL id matches a NULL id."""
-    return docs.join(kept.select(F.col("doc_id").alias("kept_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+#: Benchmark items of fewer words say what any document may say.
+ITEM_WORDS = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the fixed limits or a rule learnt from the labelled documents."""
+    """Drop documents that fail the fixed limits or a rule learnt from the labelled documents.
+
+    Each row is judged by its own text, also where ids repeat or are missing.
+    """
     rules = fit_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _only(docs, score_quality(docs, rules).where("kept"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc_id"), "text")
+    return score_quality(rows, rules).where("kept").select("doc_id.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,14 +49,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id.
 
-    Copies share 80% of their five-word shingles, so one changed passage in ten does not make another document.
+    Copies share 80% of their five-word shingles, so one changed passage in ten does not make another document.  Rows that
+    share an id are versions of one document, of which one stays; rows without an id are not compared and all stay.
     """
-    return _only(docs, near_copy_groups(docs, percent=80, size=5).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    groups = near_copy_groups(docs.where("doc_id is not null"), percent=80, size=5).where("doc_id = component_id")
+    versions = groups.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_versions"))
+    rows = docs.join(versions, F.col("doc_id") == F.col("kept_id"))
+    one = F.min_by(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), F.xxhash64("text")).alias("one")
+    several = rows.where("kept_versions > 1").groupBy("kept_id").agg(one).select("one.*")
+    return rows.where("kept_versions = 1").select(docs.columns).unionByName(several).unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return _only(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit = 0"))
+    """Drop documents that hold a passage of a benchmark item of ``ITEM_WORDS`` words or more.
+
+    Each row is judged by its own text, also where ids repeat or are missing.
+    """
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(word_count(spaced(F.col("text"))) >= ITEM_WORDS)
+    row = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    leaking = find_leaks(docs.select(row.alias("doc_id"), "text"), items).where("n_hit > 0").select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaking, row == F.col("leaking"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str, ranks_file: str | None = None) -> DataFrame:
