@@ -34,11 +34,13 @@ PROPOSALS = {
     "number": r"[+(]?[0-9]++(?:[\x20().-]{1,2}[0-9]++)++|[0-9]{7,}+",
     "address": r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?:\x20?[(\[]at[)\]]\x20?|\x20at\x20)[A-Za-z0-9-]++(?:\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z]++",
     "secret": rf"(?i)(?<=[=:]\x20?[\x22\x27]?)(?<={_KEY}[\x22\x27]?\x20?[=:]\x20?[\x22\x27]?)[^\s\x22\x27<>,;]{{6,}}+",
-    "random": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{20,}+",
+    "random": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z0-9_+/=-]{20})(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]++",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?:\x20?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
     "person": r"(?=\p{Lu})(?<=\b(?:Mr|Mrs|Ms|Dr|[Nn]ame)[.:]?\x20(?:is\x20)?)\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++){0,2}+",
     "street": r"(?<![0-9])[0-9]{1,5}+\x20(?:\p{Lu}\p{Ll}++\x20){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive)\b",
 }
+#: What a text must hold to have a span of a kind at all; looking for it is much quicker than for the pattern.
+NEEDED = {"email": "@", "phone": "+", "address": "dot"}
 #: What the words before a span may say about it.
 CUES = {
     "call": r"(?i)(phone|tel|call|mobile|fax|reach me (on|at))\W*$",
@@ -110,7 +112,7 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
 
     pairs = _with(found, lambda all_: F.zip_with(F.slice(between, F.lit(1), F.size(all_)), all_, lambda g, f: F.struct(g.alias("gap"), f.alias("found"))))
     placed = _with(pairs, lambda p: F.zip_with(p, _running_totals(F.transform(p, lambda x: F.length(x["gap"]) + F.length(x["found"]))), span))
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    return F.when(F.contains(text, F.lit(NEEDED.get(kind, ""))) & text.rlike(pattern), placed).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
