@@ -18,7 +18,7 @@ from clickweave.sources.store import Workspace
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: Words that tell licenses apart where the rest of a notice is the same.
-NAMES = ["mit", "apache", "gnu", "mozilla", "creative", "commons"]
+NAMES = ["mit", "apache", "gnu", "lesser", "affero", "mozilla", "eclipse", "boost", "creative", "commons"]
 
 #: Opening or naming passages of common licenses, by label.
 TEMPLATES = [
@@ -30,6 +30,13 @@ TEMPLATES = [
     ("gpl", "Licensed under the GNU General Public License, version 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
@@ -62,8 +69,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     Returns doc_id, n_words, the places where a license is named (n_base, first_word, last_word, base_labels), labels
     that also hold those of matching templates, and score: the largest share of a matching template found in a window, or
     1 where a license is named.  A window has at least ``containment`` times the template's distinct words, and at most
-    the template's words divided by it.  A NULL or empty text has no words and no labels.  Only doc_id and text of ``docs`` are read;
-    doc_id must be unique.
+    the template's words divided by it.  A NULL or empty text has no words and no labels.  Rows that share an id, or have
+    none, are judged one by one.  Only doc_id and text of ``docs`` are read.
     """
     spark = docs.sparkSession
     space = Workspace(spark, "licenses")
@@ -73,7 +80,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     read = docs.select("doc_id", F.concat(F.lit(" "), spaced(F.col("text")), F.lit(" ")).alias("padded"))
     known = F.array_compact(F.transform(F.split(F.trim("padded"), " "), lambda w, i: F.when(w.isin(vocabulary), F.struct(i.alias("at"), w.alias("word")))))
-    once = read.select("doc_id", word_count(F.trim("padded")).alias("n_words"), *(c.alias(n) for n, c in _places(F.col("padded")).items()), known.alias("known"))
+    once = read.select("doc_id", F.monotonically_increasing_id().alias("row"), word_count(F.trim("padded")).alias("n_words"), *(c.alias(n) for n, c in _places(F.col("padded")).items()), known.alias("known"))
     found = space.save(once.withColumn("have", F.array_distinct("known.word")), "words")
 
     counts = found.select(F.explode("have").alias("word")).groupBy("word").count()
@@ -86,11 +93,11 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     prefix = ordered.select("template", "label", "span", "size", "words", "need", names, "ordered", F.posexplode(F.slice("ordered", F.lit(1), F.col("size") - F.col("need") + 1)).alias("position", "word"))
     prefix = prefix.withColumn("rarer", F.slice("ordered", F.lit(1), F.col("position"))).drop("ordered")
 
-    rare = found.select("doc_id", "known", "have", F.explode("have").alias("word")).join(F.broadcast(prefix), "word")  # as large as the templates
+    rare = found.select("row", "known", "have", F.explode("have").alias("word")).join(F.broadcast(prefix), "word")  # as large as the templates
     # Each document meets a template once, by the rarest word they share.
     possible = rare.where((F.size("have") >= F.col("need")) & (F.col("size") - F.col("position") >= F.col("need")) & ~F.arrays_overlap("have", "rarer"))
     possible = possible.where((F.size(F.array_intersect("have", "words")) >= F.col("need")) & (F.size(F.array_except("names", "have")) == 0))
-    own = possible.select("doc_id", "label", "span", "size", "need", "names", F.filter("known", lambda k: F.array_contains("words", k["word"])).alias("own"))
+    own = possible.select("row", "label", "span", "size", "need", "names", F.filter("known", lambda k: F.array_contains("words", k["word"])).alias("own"))
 
     def held(first: Column, i: Column) -> Column:
         """Distinct words of the template in the window that starts with its word number ``i``; 0 without the names."""
@@ -98,11 +105,11 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         words = F.array_distinct(F.transform(window, lambda k: k["word"]))
         return F.when(F.size(F.array_except("names", words)) == 0, F.size(words)).otherwise(0)
 
-    most = own.select("doc_id", "label", "size", "need", F.array_max(F.transform("own", held)).alias("most"))
+    most = own.select("row", "label", "size", "need", F.array_max(F.transform("own", held)).alias("most"))
     match = F.col("most") >= F.col("need")
-    matches = most.groupBy("doc_id").agg(F.collect_set(F.when(match, F.col("label"))).alias("quoted"), F.max(F.when(match, F.col("most") / F.col("size"))).alias("share"))
+    matches = most.groupBy("row").agg(F.collect_set(F.when(match, F.col("label"))).alias("quoted"), F.max(F.when(match, F.col("most") / F.col("size"))).alias("share"))
 
-    both = found.drop("known", "have").join(matches, "doc_id", "left")
+    both = found.drop("known", "have").join(matches, "row", "left")
     none = F.array().cast("array<string>")
     labels = F.array_sort(F.array_union("base", F.coalesce("quoted", none)))
     return both.select(

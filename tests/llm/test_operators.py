@@ -131,6 +131,14 @@ def test_quoted_licenses_across_lines(spark):
     assert [(r["labels"], r["score"]) for r in got.orderBy("doc_id").collect()] == [("bsd", 1), ("mpl", 1), ("mit", 1), ("bsd,mit", 1), ("apache", 1), ("", 0), ("", 0), ("mit", 1)]
 
 
+def test_licenses_of_rows_without_an_id_of_their_own(spark):
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby granted"
+    lgpl = "it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation"
+    texts = [(None, isc), (None, "nothing"), (1, "Distributed under the Boost Software License, Version 1.0."), (1, lgpl), (1, None)]
+    got = scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["labels"]) for r in got.collect()) == [(0, ""), (0, "isc"), (1, ""), (1, "boost"), (1, "gpl,lgpl")]
+
+
 def test_repeated_lines_keep_the_first(spark):
     line, other = "the quick brown fox jumps over the lazy dog near the river bank", "a quite different line of words stands here today"
     texts = [(1, f"{other}\n{line}"), (2, f"short\n{line}!\nshort"), (3, line), (4, None), (5, ""), (None, line)]
