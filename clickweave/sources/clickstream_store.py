@@ -78,7 +78,10 @@ class ClickstreamStore:
         flat = flatten_events(filter_events(raw_batch)).withColumns({"session_date": _session_date(), "batch": F.lit(batch_id)})
         flat = self._without_erased(flat).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if flat.isEmpty():
+            # Each of these lists has one entry per day at most.
+            lists = flat.agg(F.count("*").alias("rows"), F.collect_set("session_date").alias("days"), F.collect_set("date").alias("dates"), F.count("date").alias("dated"))
+            found = lists.first()
+            if not found["rows"]:
                 return []
             keys = ["session_date", "date", "batch"]
             (
@@ -88,10 +91,11 @@ class ClickstreamStore:
                 .parquet(self.staging)
             )
             staged = self._without_erased(self.spark.read.schema(_STAGED).parquet(self.staging).where("event_name is not null"))
-            # Each of these lists has one entry per day at most.
-            days = flat.groupBy().agg(F.collect_set("session_date").alias("days")).first()["days"]
-            sessions = staged.where(F.col("session_date").isin(*days)).join(flat.select("session_id").distinct(), "session_id", "left_semi")
-            dates = [r["date"] for r in sessions.select("date").union(flat.select("date")).distinct().collect()]
+            days, dates = found["days"], found["dates"] + [None] * (found["dated"] < found["rows"])
+            # Only the sessions' rows on other dates can add to these, and few partitions hold any.
+            elsewhere = staged.where(F.col("session_date").isin(*days) & ~F.coalesce(_among("date", dates), F.lit(False)))
+            touched = elsewhere.join(flat.select("session_id").distinct(), "session_id", "left_semi")
+            dates = dates + [r["date"] for r in touched.select("date").distinct().collect()]
         finally:
             flat.unpersist()
         self._rebuild(staged, dates)
@@ -143,11 +147,10 @@ class ClickstreamStore:
         here = _among("date", dates)
         days = [r["session_date"] for r in staged.where(here).select("session_date").distinct().collect()]
         context = staged.where(F.when(F.col("session_date").isNull(), here).otherwise(_among("session_date", days)))
-        nexted = with_transition(
-            with_next_event(context.drop("batch", "session_date"))
-        )
+        nexted = with_next_event(context.drop("batch", "session_date")).where(here)
         (
-            rebalanced(nexted.where(here).select(*CLICKSTREAM_COLUMNS), ["date"]).write.mode("overwrite")
+            # The label follows from two other columns, so it is added after the shuffle.
+            with_transition(rebalanced(nexted, ["date"])).select(*CLICKSTREAM_COLUMNS).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.table)

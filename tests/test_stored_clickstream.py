@@ -3,6 +3,7 @@
 import os
 
 from clickweave.plans.clickstream_jobs import clickstream_build
+from clickweave.sources import clickstream_store
 from clickweave.sources.clickstream_store import ClickstreamStore
 from clickweave.sources.readers import Tables
 from pyspark.sql import functions as F
@@ -40,3 +41,12 @@ def test_untouched_dates_keep_their_files(spark, sf001, tmp_path):
     dates = {str(d) for d in store.add_batch(one, "late")}
     changed = {f.split("date=")[1].split("/")[0] for f in before ^ files()}
     assert changed and changed <= dates
+
+
+def test_only_what_is_not_derived_is_shuffled(spark, sf001, tmp_path, monkeypatch):
+    real, moved = clickstream_store.rebalanced, []
+    monkeypatch.setattr(clickstream_store, "rebalanced", lambda rows, keys: moved.extend(rows.columns) or real(rows, keys))
+    store = ClickstreamStore(spark, str(tmp_path / "store"))
+    store.add_batch(Tables(spark, sf001).web_events(), "all")
+    assert "event_next" in moved and "transition" not in moved
+    assert store.read().where("transition <> event_name || ' -> ' || event_next").isEmpty()

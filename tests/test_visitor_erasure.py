@@ -6,7 +6,7 @@ import pytest
 
 from clickweave.operators.sessions import session_summary
 from clickweave.plans.inputs import clickstream
-from clickweave.sources import clickstream_store
+from clickweave.sources import clickstream_store, erasure
 from clickweave.sources.clickstream_store import ClickstreamStore
 from clickweave.sources.readers import Tables
 from fixtures import event, frame
@@ -79,3 +79,17 @@ def test_an_erasure_that_stopped_midway_is_completed(spark, tmp_path, monkeypatc
     store.erase(requests.limit(0))
     assert {r.user_pseudo_id for r in store.read().collect()} == {"u1", "u3"}
     assert store.read_sessions().where("session_id like '%u 2 %'").isEmpty()
+
+
+def test_rows_move_only_for_long_lists_of_requests(spark, tmp_path, monkeypatch):
+    real, moved = erasure.rebalanced, []
+    monkeypatch.setattr(erasure, "rebalanced", lambda rows, keys: moved.append(keys) or real(rows, keys))
+    rows = spark.createDataFrame([(f"u{i % 7}", i, i % 3) for i in range(40)] + [("u1", 99, 5)], "user_pseudo_id string, n int, day int")
+    asked = spark.createDataFrame([("u1",), ("u2",), (None,), ("nobody",)], "v string")
+    for sent in (3, 2):
+        path = str(tmp_path / f"rows-{sent}")
+        rows.write.partitionBy("day").parquet(path)
+        assert erasure.erase_visitors(spark, path, rows.schema, ["day"], F.col("user_pseudo_id"), asked, sent) == 4
+        left = spark.read.schema(rows.schema).parquet(path).where("n is not null")
+        assert rows_of(left) == rows_of(rows.where("user_pseudo_id not in ('u1', 'u2')"))
+        assert moved == [["day"]] * (sent == 2)
