@@ -11,6 +11,7 @@ from clickweave.llm import byte_repeats
 from clickweave.llm.byte_repeats import remove_repeated_bytes
 from clickweave.llm.phrases import collocations, phrase_counts
 from clickweave.llm.whitening import Spectrum, whiten
+from clickweave.sources.store import Workspace, path_exists
 
 WORDS = ["alpha", "béta", "gamma", "delta", "x", "中文", "omega", "of", "the"]
 
@@ -60,6 +61,27 @@ def test_repeated_bytes_in_parts_of_a_long_text(spark, monkeypatch):
     assert rows(remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string"))) == sorted(plain.repeated_bytes(docs), key=repr)
 
 
+def test_repeated_bytes_in_turns_keep_no_finished_tables(spark, monkeypatch, tmp_path):
+    docs = list(enumerate(texts(60, 5)))
+    monkeypatch.setattr(byte_repeats, "TOGETHER", 20)
+    monkeypatch.setattr(byte_repeats, "SLICE", 500)
+    monkeypatch.setattr(byte_repeats, "Workspace", lambda session, job: Workspace(session, job, str(tmp_path)))
+    found = remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    assert [t.name for t in tmp_path.glob("clickweave/*/*") if t.is_dir()] == ["first-places"]
+    assert rows(found) == sorted(plain.repeated_bytes(docs), key=repr)
+
+
+def test_only_tables_of_the_same_run_are_dropped(spark, tmp_path):
+    first, second = (Workspace(spark, "test", str(tmp_path)) for _ in range(2))
+    path = first.write(spark.range(3), "numbers")
+    second.path = first.path
+    with pytest.raises(KeyError):
+        second.drop("numbers")
+    assert spark.read.parquet(path).count() == 3
+    first.drop("numbers")
+    assert not path_exists(spark, path)
+
+
 def test_repeated_bytes_with_missing_and_repeated_ids(spark):
     text = " ".join(WORDS * 3)
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (9, text + "!")], "doc_id long, text string")
