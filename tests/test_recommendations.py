@@ -3,7 +3,7 @@
 from collections import defaultdict
 from math import sqrt
 
-from clickweave.operators.recommend import UNIT, recommend_items
+from clickweave.operators.recommend import UNIT, recommend_items, similar_unseen
 from clickweave.sources.store import Workspace
 
 SCHEMA = "stream_id string, user_pseudo_id string, event_name string, page_title string"
@@ -47,6 +47,25 @@ def test_equals_the_plain_version(spark):
         assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(items, want[key], strict=True))
 
 
+def test_parts_and_wide_visitors_have_the_same_scores(spark):
+    """However visitors are dealt to tasks, each gets the best of all items that are similar to theirs."""
+    seen = {(s, f"u{i}"): {(i * k * k + len(s)) % 23 for k in range(1, 3 + i % 7)} for s in ("s1", "s22") for i in range(25)}
+    near = {i: {j: (i * j) % 5 + 1 for j in range(23) if j != i and (i + j) % 3} for i in range(22)}
+    want = set()
+    for (site, visitor), mine in seen.items():
+        scores = defaultdict(int)
+        for i in mine:
+            for j, similarity in near.get(i, {}).items():
+                scores[j] += similarity
+        best = sorted((-n, j) for j, n in scores.items() if j not in mine)[:4]
+        want |= {(site, visitor, j, -n * UNIT) for n, j in best}
+    items = spark.createDataFrame([(*v, i) for v, mine in seen.items() for i in mine], "stream_id string, user_pseudo_id string, item long")
+    model = spark.createDataFrame([(i, j, n) for i, row in near.items() for j, n in row.items()], "item long, other long, similarity long")
+    for part, wide in ((1000, 1000), (20, 1000), (20, 4), (1000, 0)):
+        found = [tuple(r) for r in similar_unseen(items, model, 4, part, wide).collect()]
+        assert len(found) == len(want) and set(found) == want
+
+
 def test_unseen_items_of_the_own_group_come_first(spark):
     rows = [("s1", f"{g}{v}", "view_item", f"{g}-{i}") for g in "ab" for v in range(12) for i in range(12) if (i + v) % 6]
     for (_, visitor), items in _recommended(spark, rows).items():
