@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +47,9 @@ _SESSIONS = T.StructType([
     T.StructField("session_date", T.DateType()),
 ])
 
+#: A batch of at most so many event dates goes to its partitions straight from the tasks that read it.
+FEW_DATES = 32
+
 
 def _session_date() -> Column:
     return F.to_date(F.substring("session_id", 1, 10))
@@ -75,29 +77,34 @@ class ClickstreamStore:
         Returns the rebuilt dates.  ``batch_id`` names the batch; reusing it
         replaces that batch's staged rows instead of adding them again.
         """
-        flat = flatten_events(filter_events(raw_batch)).withColumns({"session_date": _session_date(), "batch": F.lit(batch_id)})
-        flat = self._without_erased(flat).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Each of these lists has one entry per day at most.
-            lists = flat.agg(F.count("*").alias("rows"), F.collect_set("session_date").alias("days"), F.collect_set("date").alias("dates"), F.count("date").alias("dated"))
-            found = lists.first()
-            if not found["rows"]:
-                return []
-            keys = ["session_date", "date", "batch"]
-            (
-                rebalanced(flat, keys).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*keys)
-                .parquet(self.staging)
-            )
-            staged = self._without_erased(self.spark.read.schema(_STAGED).parquet(self.staging).where("event_name is not null"))
-            days, dates = found["days"], found["dates"] + [None] * (found["dated"] < found["rows"])
-            # Only the sessions' rows on other dates can add to these, and few partitions hold any.
-            elsewhere = staged.where(F.col("session_date").isin(*days) & ~F.coalesce(_among("date", dates), F.lit(False)))
-            touched = elsewhere.join(flat.select("session_id").distinct(), "session_id", "left_semi")
-            dates = dates + [r["date"] for r in touched.select("date").distinct().collect()]
-        finally:
-            flat.unpersist()
+        kept = filter_events(raw_batch)
+        n_dates = kept.select("event_date").distinct().limit(FEW_DATES + 1).count()
+        if not n_dates:
+            return []
+        flat = self._without_erased(flatten_events(kept).withColumns({"session_date": _session_date(), "batch": F.lit(batch_id)}))
+        keys = ["session_date", "date", "batch"]
+        moved = flat if n_dates <= FEW_DATES else rebalanced(flat, keys)
+        (
+            # Rows of a session side by side take less space, here and in the shuffles that read them.
+            moved.sortWithinPartitions(*keys, "session_id", "event_timestamp").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys)
+            .parquet(self.staging)
+        )
+        staged = self._without_erased(self.spark.read.schema(_STAGED).parquet(self.staging).where("event_name is not null"))
+        batch = staged.where(F.col("batch") == F.lit(batch_id))
+        # This list and the next one have a few entries per day at most.
+        parts = batch.select("session_date", "date").distinct().collect()
+        if not parts:
+            return []
+        days, dates = list({p["session_date"] for p in parts} - {None}), list({p["date"] for p in parts})
+        # Only the sessions' rows on other dates can add to these, and few partitions hold any.
+        elsewhere = staged.where(F.col("session_date").isin(*days) & ~F.coalesce(_among("date", dates), F.lit(False)))
+        near = [r["session_date"] for r in elsewhere.select("session_date").distinct().collect()]
+        if near:
+            mine = batch.where(F.col("session_date").isin(*near)).select("session_id").distinct()
+            touched = elsewhere.join(mine, "session_id", "left_semi")
+            dates += [r["date"] for r in touched.select("date").distinct().collect()]
         self._rebuild(staged, dates)
         if self.with_sessions and days:
             self._summarise(staged.where(F.col("session_date").isin(*days)))

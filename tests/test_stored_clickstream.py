@@ -50,3 +50,23 @@ def test_only_what_is_not_derived_is_shuffled(spark, sf001, tmp_path, monkeypatc
     store.add_batch(Tables(spark, sf001).web_events(), "all")
     assert "event_next" in moved and "transition" not in moved
     assert store.read().where("transition <> event_name || ' -> ' || event_next").isEmpty()
+
+
+def test_a_batch_of_few_dates_is_staged_in_session_order_without_a_shuffle(spark, sf001, tmp_path, monkeypatch):
+    real, shuffled = clickstream_store.rebalanced, []
+    monkeypatch.setattr(clickstream_store, "rebalanced", lambda rows, keys: shuffled.append(keys) or real(rows, keys))
+    raw = Tables(spark, sf001).web_events()
+    days = [r[0] for r in raw.select("event_date").distinct().orderBy("event_date").limit(3).collect()]
+    store = ClickstreamStore(spark, str(tmp_path / "store"))
+    store.add_batch(raw.where(F.col("event_date").isin(days)), "few")
+    assert shuffled == [["date"]]
+    files = [os.path.join(d, f) for d, _, names in os.walk(store.staging) for f in names if f.endswith(".parquet")]
+    orders = [[r["session_id"] or "" for r in spark.read.parquet(f).select("session_id").collect()] for f in files]
+    assert max(map(len, orders)) > 1 and all(o == sorted(o) for o in orders)
+
+
+def test_a_batch_without_kept_rows_changes_nothing(spark, sf001, tmp_path):
+    raw = Tables(spark, sf001).web_events()
+    store = ClickstreamStore(spark, str(tmp_path / "store"))
+    assert store.add_batch(raw.where("event_name = 'none of these'"), "empty") == []
+    assert not os.path.exists(store.table)
