@@ -24,8 +24,11 @@ _SPACE_AFTER_WHITE = re.compile(f"[{WHITE}] ")
 _CHUNKS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
-#: Marks that are never split from what is before them but by the pattern itself.
-_MARKS = frozenset(".,;:!?")
+#: Letters of a word that the pattern takes as one piece.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+#: A word, marks that the pattern takes as one more piece, and a line break with another word.
+_PARTS = re.compile(f"([{_LETTERS}]+)([!-/:-@[-`{{-~]*)(?:\n([{_LETTERS}]+)([!-/:-@[-`{{-~]*))?")
 
 
 class ChunkIds(dict):
@@ -38,18 +41,22 @@ class ChunkIds(dict):
     def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000, longest: int = 64):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
-        self.marks = {m: encode(m) for m in [*_MARKS, "\n"]}
-        #: Ids of words that follow a line break.
+        #: Ids of marks, and of words that follow a line break.
         self.bare = lru_cache(maxsize=limit // 8)(encode)
 
     def __missing__(self, chunk: str) -> bytes:
-        # Most new chunks are a known word with a mark after it, or two words with a line break between them.
-        if chunk[-1:] in _MARKS and chunk[:-1].isalpha() and chunk.isascii():
-            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
-        elif (line := chunk.find("\n")) > 0 and chunk[line + 1 :].isalpha() and chunk.isascii() and chunk[line - 1] > " ":
-            ids = self[chunk[:line]] + self.marks["\n"] + self.bare(chunk[line + 1 :])
-        else:
+        # Most new chunks that are no single word are known words with marks after them or a line break between them.
+        if _WORD.fullmatch(chunk) or not (parts := _PARTS.fullmatch(chunk)):
             ids = self.encode(" " + chunk)
+        else:
+            word, marks, second, more = parts.groups()
+            ids = self[word]
+            if marks:
+                ids += self.bare(marks)
+            if second:
+                ids += self.bare("\n") + self.bare(second)
+                if more:
+                    ids += self.bare(more)
         if len(chunk) <= self.longest:
             if len(self) >= self.limit:
                 self.clear()
@@ -87,12 +94,13 @@ def library_ids(tokenizer_json: str) -> ChunkIds:
     if pre.get("type") != "ByteLevel" or pre.get("add_prefix_space") or not pre.get("use_regex", True):
         raise ValueError("only byte-level BPE tokenizers with the usual split pattern can work chunk by chunk")
     tokenize, letters = Tokenizer.from_str(tokenizer_json).model.tokenize, _byte_letters()
+    space = letters[32]
 
     def encode(chunk: str) -> bytes:
-        if chunk.isascii() and (chunk[1:] if chunk[:1] == " " else chunk).isalpha():  # one piece, and its bytes are letters
-            return array("I", [t.id for t in tokenize(chunk.replace(" ", letters[32], 1))]).tobytes()
-        pieces = (p.encode().decode("latin-1").translate(letters) for p in _PIECES.findall(chunk))
-        ids = [t.id for p in pieces for t in tokenize(p)]
+        if chunk.isascii() and chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):  # one piece, and its bytes are letters
+            return array("I", [t.id for t in tokenize(space + chunk[1:] if chunk[0] == " " else chunk)]).tobytes()
+        pieces = [chunk] if _WORD.fullmatch(chunk, chunk[:1] == " ") else _PIECES.findall(chunk)
+        ids = [t.id for p in pieces for t in tokenize(p.encode().decode("latin-1").translate(letters))]
         return array("I", ids).tobytes()
 
     return ChunkIds(encode)

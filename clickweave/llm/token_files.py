@@ -24,24 +24,33 @@ BLOCK_IDS = 1 << 16
 BLOCKS = "shard int, block int, start long, n_ids long, doc_ids array<long>, lengths array<long>, words binary"
 
 
+def _room(ids: np.ndarray) -> np.ndarray:
+    """How many ids as wide as each one fit in a word."""
+    limits = np.array([1 << (60 // int(c)) for c in COUNTS[::-1]], np.uint64)
+    return COUNTS[::-1][np.searchsorted(limits, ids.astype(np.uint64), side="right")].astype(np.int8)
+
+
+#: The same for the ids of most vocabularies, to look up.
+_ROOM = _room(np.arange(1 << 16))
+
+
 def pack(ids: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned 32-bit ids; each word takes as many of the next ids as fit."""
     n = len(ids)
     if not n:
         return np.empty(0, "<u8")
     padded = np.concatenate([ids.astype(np.uint64), np.zeros(60, np.uint64)])
-    limits = np.array([1 << (60 // int(c)) for c in COUNTS[::-1]], np.uint64)
-    room = COUNTS[::-1][np.searchsorted(limits, padded, side="right")].astype(np.int8)  # most ids that may share a word with it
-    selector, least, at, done = np.zeros(n, np.int8), room[:n].copy(), np.arange(n), 1
+    room = _ROOM[ids] if int(ids.max()) < len(_ROOM) else _room(ids)  # most ids that may share a word with it
+    room = np.concatenate([room, np.full(60, 60, np.int8)])
+    selector, least, done = np.zeros(n, np.int8), room[:n].copy(), 1
     for s, count in enumerate(COUNTS.tolist()):
         for k in range(done, count):
-            np.minimum(least, room[at + k], out=least)
+            np.minimum(least, room[k : k + n], out=least)
         done = count
         fits = least >= count
-        at, least = at[fits], least[fits]
-        if not len(at):
+        if not fits.any():
             break
-        selector[at] = s
+        selector[fits] = s
     after = (np.arange(n) + COUNTS[selector]).tolist()
     starts, i = [], 0
     while i < n:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickweave.llm.bpe import bpe_round_trip, read_ranks
-from clickweave.llm.chunks import PATTERN, library_ids
+from clickweave.llm.chunks import PATTERN, ChunkIds, library_ids
 from clickweave.llm.personal_data import certain_spans
 from clickweave.llm.token_files import read_token_files, write_token_files
 
@@ -60,3 +60,11 @@ def test_personal_data_in_a_very_long_word(spark):
     found = docs.select(*(F.size(c) for c in certain_spans(F.col("text")).values())).collect()
     assert [tuple(r) for r in found] == [(0, 0, 0, 0)] * 2
     assert time.time() - began < 60
+
+
+def test_known_words_are_not_encoded_again():
+    encoded = []
+    ids = ChunkIds(lambda chunk: encoded.append(chunk) or chunk.encode())
+    for text in (" wörd", " wörd$$$", " wörd.\nwörd,", " wörd"):
+        assert ids.text(text) == text.encode()
+    assert encoded == [" wörd", "$$$", ".", "\n", "wörd", ","]
