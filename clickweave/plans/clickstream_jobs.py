@@ -19,6 +19,9 @@ from clickweave.sources.store import Workspace
 
 INITIAL_LOAD_THROUGH = datetime.date(2024, 9, 30)
 
+#: Raw rows in a file of a batch, so that several tasks can read a large one.
+BATCH_FILE_ROWS = 100_000
+
 
 def clickstream_build(spark: SparkSession, folder: str) -> DataFrame:
     """Raw nested export to the flat clickstream, stored partitioned by date."""
@@ -40,7 +43,7 @@ def clickstream_refresh(
     raw = Tables(spark, folder).web_events()
     store.add_batch(raw.where(F.col("export_date") <= F.lit(initial_through)), "initial")
     # Laid out by export day, so that each batch reads its own rows only.
-    later = ws.save(raw.where(F.col("export_date") > F.lit(initial_through)), "batches", partition_by=["export_date"])
+    later = ws.save(raw.where(F.col("export_date") > F.lit(initial_through)), "batches", ["export_date"], BATCH_FILE_ROWS)
     # One row per export day: a calendar-sized list of batch names.
     days = [r[0] for r in later.select("export_date").distinct().orderBy("export_date").collect()]
     for day in days:

@@ -15,7 +15,8 @@ A late row changes the successor of earlier rows of its session, and these
 can lie on any event date.  All rows of a session share its local date, so
 each session lies whole in one ``session_date`` of the staging table.  A
 batch rewrites the event dates on which the sessions it touches have rows;
-all other dates are left as they are.
+all other dates are left as they are.  On the rewritten dates only the
+touched sessions are put in order anew; the rows of all others are copied.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from clickweave.operators.clickstream import filter_events, flatten_events, with_next_event, with_transition
 from clickweave.operators.sessions import session_summary
-from clickweave.sources.erasure import erase_visitors
+from clickweave.sources.erasure import SENT, erase_visitors
 from clickweave.sources.schemas import CLICKSTREAM, CLICKSTREAM_COLUMNS
 from clickweave.sources.store import path_exists, rebalanced
 
@@ -83,6 +84,7 @@ class ClickstreamStore:
             return []
         flat = self._without_erased(flatten_events(kept).withColumns({"session_date": _session_date(), "batch": F.lit(batch_id)}))
         keys = ["session_date", "date", "batch"]
+        again = path_exists(self.spark, self.staging) and not self._staged().where(F.col("batch") == F.lit(batch_id)).isEmpty()
         moved = flat if n_dates <= FEW_DATES else rebalanced(flat, keys)
         (
             # Rows of a session side by side take less space, here and in the shuffles that read them.
@@ -91,25 +93,37 @@ class ClickstreamStore:
             .partitionBy(*keys)
             .parquet(self.staging)
         )
-        staged = self._without_erased(self.spark.read.schema(_STAGED).parquet(self.staging).where("event_name is not null"))
+        staged = self._without_erased(self._staged())
         batch = staged.where(F.col("batch") == F.lit(batch_id))
         # This list and the next one have a few entries per day at most.
         parts = batch.select("session_date", "date").distinct().collect()
         if not parts:
             return []
-        days, dates = list({p["session_date"] for p in parts} - {None}), list({p["date"] for p in parts})
+        days, dates = list({p["session_date"] for p in parts}), list({p["date"] for p in parts})
+        held = staged.where((F.col("batch") != F.lit(batch_id)) & _among("session_date", days))
+        stored = held.select("session_date", "date").distinct().collect()
+        # Sessions of other dates are new with this batch.
+        mine = batch.where(_among("session_date", list({p["session_date"] for p in stored}))).where("session_id is not null").select("session_id").distinct()
+        few = not stored or mine.count() <= SENT
+        if few:
+            mine = F.broadcast(mine)
         # Only the sessions' rows on other dates can add to these, and few partitions hold any.
-        elsewhere = staged.where(F.col("session_date").isin(*days) & ~F.coalesce(_among("date", dates), F.lit(False)))
-        near = [r["session_date"] for r in elsewhere.select("session_date").distinct().collect()]
-        if near:
-            mine = batch.where(F.col("session_date").isin(*near)).select("session_id").distinct()
-            touched = elsewhere.join(mine, "session_id", "left_semi")
-            dates += [r["date"] for r in touched.select("date").distinct().collect()]
-        self._rebuild(staged, dates)
+        away = [p for p in stored if p["session_date"] is not None and p["date"] not in dates]
+        if away:
+            elsewhere = held.where(F.col("session_date").isin(*{p["session_date"] for p in away}) & _among("date", list({p["date"] for p in away})))
+            dates += [r["date"] for r in elsewhere.join(mine, "session_id", "left_semi").select("date").distinct().collect()]
+        if few and not again and path_exists(self.spark, self.table):
+            self._update(batch, held, mine, dates)
+        else:
+            self._rebuild(staged, dates)
+        days = [d for d in days if d is not None]
         if self.with_sessions and days:
             self._summarise(staged.where(F.col("session_date").isin(*days)))
         return dates
 
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(_STAGED).parquet(self.staging).where("event_name is not null")
+
     def _summarise(self, rows: DataFrame) -> None:
         """Write the sessions of whole session dates anew."""
         sessions = session_summary(rows).withColumn("session_date", _session_date())
@@ -154,10 +168,25 @@ class ClickstreamStore:
         here = _among("date", dates)
         days = [r["session_date"] for r in staged.where(here).select("session_date").distinct().collect()]
         context = staged.where(F.when(F.col("session_date").isNull(), here).otherwise(_among("session_date", days)))
-        nexted = with_next_event(context.drop("batch", "session_date")).where(here)
+        self._write(with_next_event(context.drop("batch", "session_date")).where(here))
+
+    def _update(self, batch: DataFrame, held: DataFrame, sessions: DataFrame, dates: list[datetime.date | None]) -> None:
+        """Write the event dates ``dates`` anew with a batch that was never staged before.
+
+        ``held`` has the rows of earlier batches and ``sessions`` those sessions of the batch that may have some.  Other
+        stored rows keep their successors, so they are copied and stay with the files they come from.
+        """
+        here = _among("date", dates)
+        earlier = held.where(here).join(sessions, "session_id", "left_semi").select(*held.columns)
+        others = self._without_erased(self.read().where(here)).join(sessions, "session_id", "left_anti")
+        self._write(with_next_event(batch.unionByName(earlier).drop("batch", "session_date")), others)
+
+    def _write(self, nexted: DataFrame, copied: DataFrame | None = None) -> None:
+        """Replace the clickstream's partitions that get rows; ``copied`` has finished ones."""
+        # The label follows from two other columns, so it is added after the shuffle.
+        rows = with_transition(rebalanced(nexted, ["date"])).select(*CLICKSTREAM_COLUMNS)
         (
-            # The label follows from two other columns, so it is added after the shuffle.
-            with_transition(rebalanced(nexted, ["date"])).select(*CLICKSTREAM_COLUMNS).write.mode("overwrite")
+            (rows if copied is None else rows.unionByName(copied)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.table)

@@ -2,6 +2,7 @@
 
 import os
 
+from clickweave.operators.clickstream import build_clickstream
 from clickweave.plans.clickstream_jobs import clickstream_build
 from clickweave.sources import clickstream_store
 from clickweave.sources.clickstream_store import ClickstreamStore
@@ -70,3 +71,20 @@ def test_a_batch_without_kept_rows_changes_nothing(spark, sf001, tmp_path):
     store = ClickstreamStore(spark, str(tmp_path / "store"))
     assert store.add_batch(raw.where("event_name = 'none of these'"), "empty") == []
     assert not os.path.exists(store.table)
+
+
+def test_a_new_batch_orders_only_the_sessions_it_touches(spark, sf001, tmp_path, monkeypatch):
+    folder = _moved(spark, sf001, tmp_path)
+    raw = Tables(spark, folder).web_events()
+    late = raw.where("event_name = 'view_item' and user_pseudo_id is not null").where(F.pmod(F.xxhash64("user_pseudo_id", "event_timestamp"), F.lit(40)) == 1)
+    visitors = {r[0] for r in late.select("user_pseudo_id").distinct().collect()}
+    real, ordered = clickstream_store.with_next_event, []
+    monkeypatch.setattr(clickstream_store, "with_next_event", lambda rows: ordered.append({r[0] for r in rows.select("user_pseudo_id").distinct().collect()}) or real(rows))
+    store = ClickstreamStore(spark, str(tmp_path / "store"))
+    store.add_batch(raw, "first")
+    for _ in range(2):  # the second time, the batch is there already and its dates are built from all staged rows
+        store.add_batch(late, "late")
+        assert store.read().exceptAll(build_clickstream(raw.unionByName(late))).isEmpty()
+        assert store.read().count() == build_clickstream(raw.unionByName(late)).count()
+    assert ordered[1] == visitors < ordered[0]
+    assert ordered[1] < ordered[2]
