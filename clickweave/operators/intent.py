@@ -41,7 +41,9 @@ def session_evidence(clicks: DataFrame, states: Sequence[str] = STATES, goal: st
     for name in evidence_names(states, goal):
         i, *j = map(int, name[1:].split("_"))
         counts.append(F.count_if((F.col("code") == i) & (F.col("next") == j[0]) if j else F.col("code") == i).alias(name))
-    first_login = F.min(F.when(F.col("logged_in").isNotNull(), F.struct("event_timestamp", "code", "logged_in")))["logged_in"]
+    # Packed into one long, as in the session features: a struct would have all rows sorted to be aggregated.
+    packed = F.col("event_timestamp") * 16 + F.col("code").cast("long") * 2 + F.col("logged_in").cast("long")
+    first_login = F.pmod(F.min(F.when(F.col("logged_in").isNotNull(), packed)), F.lit(2)) == 1
     return before.groupBy("session_id").agg(*counts, first_login.alias("logged_in"), F.max("cut").isNotNull().alias("bought"))
 
 
@@ -49,7 +51,9 @@ def fit_intent_model(train: DataFrame, names: Sequence[str], trees: int = 100, s
     """A forest that tells buyers from others, or None if ``train`` does not hold both."""
     if train.select("bought").distinct().count() < 2:
         return None
-    data = model_inputs(stable_order(train, "session_id"), names).select("features", F.col("bought").cast("double").alias("label"))
+    # Sessions of like features go down the trees alike.  Side by side they update counts that are still in the processor's cache.
+    ordered = stable_order(train, "session_id").sortWithinPartitions(*names, "logged_in", "session_id")
+    data = model_inputs(ordered, names).select("features", F.col("bought").cast("double").alias("label"))
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", maxDepth=max_depth, minInstancesPerNode=5, seed=seed).fit(data)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators import features as ft
+from clickweave.operators import intent
 from clickweave.operators import sessions as ss
 
 
@@ -64,3 +65,19 @@ def test_confusion_matrix_is_dense(spark):
 @pytest.mark.parametrize("exclude,count", [((), 30), (("purchase",), 20)])
 def test_feature_names(exclude, count):
     assert len(ft.feature_names(exclude=exclude)) == count
+
+
+def test_intent_model_reads_like_sessions_side_by_side(spark, monkeypatch):
+    names = intent.evidence_names()
+    # Made-up sessions: those with a cart add mostly buy.
+    counts = [F.pmod(F.xxhash64("id", F.lit(n)), F.lit(3)).alias(n) for n in names]
+    train = spark.range(600).select(F.concat(F.lit("s"), "id").alias("session_id"), *counts, (F.col("id") % 2 == 0).alias("logged_in"))
+    train = train.withColumn("bought", (F.col("n2") > 0) & (F.pmod(F.xxhash64("session_id"), F.lit(10)) > 0))
+    real, seen = intent.RandomForestClassifier.fit, []
+    monkeypatch.setattr(intent.RandomForestClassifier, "fit", lambda self, data: seen.append(data) or real(self, data))
+    scores = [intent.score_intent(intent.fit_intent_model(rows, names, trees=10), train, names).orderBy("session_id").collect() for rows in (train, train.repartition(5))]
+    parts = seen[0].select("features").rdd.map(lambda r: r[0].toArray().tolist()).glom().collect()
+    assert max(map(len, parts)) > 1 and all(p == sorted(p) for p in parts)
+    assert scores[0] == scores[1]
+    mean = lambda bought: sum(r.score for r in scores[0] if r.bought == bought) / sum(r.bought == bought for r in scores[0])
+    assert mean(True) > mean(False) + 0.5
